@@ -35,9 +35,13 @@ def _year_filter(df: DataFrame, lo: int | None, hi: int | None, column: str = "r
 
 
 def one_row(*parts: DataFrame) -> DataFrame:
-    """Fold one-row aggregates with disjoint columns into one row."""
+    """Fold one-row aggregates with disjoint columns into one row.
+
+    Each input row fills only its own columns, so taking the first non-NULL
+    value per column recombines them; the union has one row per part.
+    """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    return stacked.coalesce(1).agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
 
 
 def well_supported_movies(movies: DataFrame, min_ratings: int = MIN_SUPPORT,
