@@ -19,10 +19,18 @@ def _renamed(raw: DataFrame) -> list[Column]:
     ]
 
 
+def rating_rule(user: Column, movie: Column, rating: Column, ts: Column) -> Column:
+    """Both ids present, rating in [0.5, 5.0] and a positive timestamp (NULL when a value is NULL)."""
+    return user.isNotNull() & movie.isNotNull() & rating.between(RATING_MIN, RATING_MAX) & (ts > 0)
+
+
 def rating_is_valid(user: Column, movie: Column, rating: Column, ts: Column) -> Column:
-    """Both ids present, rating in [0.5, 5.0] and a positive timestamp; NULL fails."""
-    ok = user.isNotNull() & movie.isNotNull() & rating.between(RATING_MIN, RATING_MAX) & (ts > 0)
-    return F.coalesce(ok, F.lit(False))
+    """The rating rule with NULL read as a failure, for counting and negation."""
+    return F.coalesce(rating_rule(user, movie, rating, ts), F.lit(False))
+
+
+def _raw_rule(raw: DataFrame) -> Column:
+    return rating_rule(F.col("userId"), F.col("movieId"), F.col("rating"), F.col("timestamp"))
 
 
 def _raw_valid(raw: DataFrame) -> Column:
@@ -35,7 +43,7 @@ def valid_ratings(raw: DataFrame) -> DataFrame:
     The filter runs directly on the scan, so Parquet receives the NOT NULL and
     range predicates as pushed filters.
     """
-    return raw.where(_raw_valid(raw)).select(*_renamed(raw))
+    return raw.where(_raw_rule(raw)).select(*_renamed(raw))
 
 
 def rejected_ratings(raw: DataFrame) -> DataFrame:

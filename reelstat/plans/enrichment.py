@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelstat.operators import awards as award_ops, box_office as box_ops, lookup, matching
 from reelstat.plans.core import CoreFrames
+from reelstat.session import materialize
 from reelstat.sources import archives, award_files, html_tables
 
 INGEST_MIN_AWARD_ROWS = 20  # rows a landed award file must hold to be accepted
@@ -19,10 +20,16 @@ class EnrichmentFrames(CoreFrames):
     award_min_rows = INGEST_MIN_AWARD_ROWS
     lookup_batch_size = lookup.BATCH_SIZE
 
+    # movie_metrics feeds the lookup plan, the matching candidates and every
+    # view; it is computed once and read from the shared checkpoint folder.
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return materialize(CoreFrames.metrics.func(self), "movie_metrics")
+
     # top-grossing pages
     @cached_property
     def parsed_pages(self) -> DataFrame:
-        return html_tables.parse_table_pages(self.inputs.gross_pages)
+        return materialize(html_tables.parse_table_pages(self.inputs.gross_pages), "page_cells")
 
     @cached_property
     def table_cells(self) -> DataFrame:
@@ -43,7 +50,7 @@ class EnrichmentFrames(CoreFrames):
     # award files
     @cached_property
     def decoded_awards(self) -> DataFrame:
-        return award_files.decode_award_files(self.inputs.award_files)
+        return materialize(award_files.decode_award_files(self.inputs.award_files), "award_records")
 
     @cached_property
     def award_records(self) -> DataFrame:

@@ -14,6 +14,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -67,3 +68,17 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return max(1, os.cpu_count() or 1)
+
+
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` as a Parquet table below the shared folder and return a frame reading it.
+
+    Used where one expensive input (a full aggregation of the ratings, or
+    Python parsing of landed files) feeds several branches of a plan: the
+    work runs once, and the lineage is cut at a copy that survives the loss
+    of any executor.  (``Dataset.checkpoint`` would compute the plan twice
+    unless it were also cached.)
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
