@@ -172,3 +172,62 @@ SELECT country, movie_count, country_rank FROM (
     SELECT country, movie_count, CAST(rank() OVER (ORDER BY movie_count DESC) AS INTEGER) AS country_rank
     FROM (SELECT country, count(DISTINCT movie_id) AS movie_count FROM wikidata_countries GROUP BY country))
 WHERE country_rank <= 15"""
+
+# Reference SQL (DuckDB) for the measures over the matched views; they need
+# the parsed tables named in ``MATCHING_CTES``.
+from reelstat.plans.enrichment import MATCHING_CTES  # noqa: E402
+
+GROSS_VS_RATING_SQL = MATCHING_CTES + """
+SELECT web_title, CAST(sum(worldwide_gross_usd) AS BIGINT) AS total_gross,
+       avg(movielens_average_rating) AS mean_movielens_rating, avg(imdb_average_rating) AS mean_imdb_rating
+FROM box_office GROUP BY web_title"""
+BOX_OFFICE_MEASURES_SQL = MATCHING_CTES + """
+SELECT CAST(coalesce(sum(worldwide_gross_usd), 0) AS BIGINT) AS total_gross,
+       avg(movielens_average_rating) AS mean_movielens_rating, avg(imdb_average_rating) AS mean_imdb_rating,
+       count(movie_id) AS matched_rows, max(snapshot_at_utc) AS latest_snapshot, count(*) AS all_rows
+FROM box_office"""
+AWARD_MEASURES_SQL = MATCHING_CTES + """
+SELECT CAST(coalesce(sum(win_count), 0) AS BIGINT) AS total_wins,
+       CAST(coalesce(sum(nomination_count), 0) AS BIGINT) AS total_nominations,
+       avg(imdb_average_rating) AS mean_imdb_rating, max(snapshot_at_utc) AS latest_snapshot
+FROM oscars_movies"""
+NOMINATIONS_VS_RATING_SQL = MATCHING_CTES + """
+SELECT film_title, CAST(sum(nomination_count) AS BIGINT) AS nominations, CAST(sum(win_count) AS BIGINT) AS wins,
+       avg(imdb_average_rating) AS mean_imdb_rating
+FROM oscars_movies GROUP BY film_title"""
+AWARD_COHORTS_SQL = MATCHING_CTES + """
+SELECT (SELECT avg(imdb_average_rating) FROM oscars_movies WHERE imdb_vote_count >= 1000 AND win_count > 0)
+           AS winner_mean,
+       (SELECT avg(imdb_average_rating) FROM oscars_movies WHERE imdb_vote_count >= 1000 AND win_count = 0)
+           AS nominee_mean,
+       (SELECT avg(imdb_average_rating) FROM never_nominated
+         WHERE imdb_vote_count >= 1000 AND release_year BETWEEN 1979 AND 2023) AS never_nominated_mean"""
+TOP_GROSSING_SQL = MATCHING_CTES + "SELECT * FROM box_office WHERE rank <= 10"
+RECENT_AWARD_FILMS_SQL = MATCHING_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY ceremony_year DESC, win_count DESC, film_title) AS INTEGER) AS position,
+       ceremony_year, film_title, nomination_count, win_count, movie_id, movielens_rating_count,
+       movielens_average_rating
+FROM oscars_movies WHERE movie_id IS NOT NULL ORDER BY position LIMIT 20"""
+MOST_AWARDED_SQL = MATCHING_CTES + """
+SELECT row_number() OVER (ORDER BY win_count DESC, ceremony_year, film_title) AS position,
+       ceremony_year, film_title, win_count, nomination_count, movie_id, imdb_average_rating
+FROM oscars_movies"""
+KPI_CARDS_SQL = MATCHING_CTES + """
+SELECT (SELECT movie_count FROM catalog_overview) AS total_movies,
+       (SELECT rated_movie_count FROM catalog_overview) AS total_rated_movies,
+       (SELECT movielens_rating_count FROM catalog_overview) AS total_ratings,
+       (SELECT imdb_vote_count FROM catalog_overview) AS total_votes,
+       (SELECT count(*) FROM movies_view WHERE movielens_rating_count >= 1000 AND imdb_vote_count >= 1000)
+           AS qualifying_movies,
+       (SELECT count(*) FROM box_office) AS box_office_rows,
+       (SELECT count(movie_id) FROM box_office) AS box_office_matched,
+       (SELECT max(snapshot_at_utc) FROM box_office) AS box_office_snapshot,
+       (SELECT count(*) FILTER (WHERE wikidata_id IS NOT NULL AND wikidata_id <> '') FROM wikidata_movies)
+           AS wikidata_found,
+       (SELECT max(snapshot_at_utc) FROM wikidata_movies) AS wikidata_snapshot,
+       (SELECT CAST(count(*) FILTER (WHERE wikidata_id IS NOT NULL AND wikidata_id <> '') AS DOUBLE)
+               / nullif(count(*), 0) FROM wikidata_movies) AS wikidata_coverage,
+       (SELECT count(DISTINCT movie_id) FROM wikidata_countries WHERE movie_country_count > 1) AS coproductions,
+       (SELECT CAST(coalesce(sum(win_count), 0) AS BIGINT) FROM oscars_movies) AS award_wins,
+       (SELECT CAST(coalesce(sum(nomination_count), 0) AS BIGINT) FROM oscars_movies) AS award_nominations,
+       (SELECT max(snapshot_at_utc) FROM oscars_movies) AS award_snapshot"""
