@@ -20,12 +20,16 @@ BULK_CSV_OPTIONS = {
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# On read, the CSV parser hands back ``nullValue`` for an unquoted empty
+# field and ``emptyValue`` for "".  A sentinel no data holds keeps NULL and
+# the empty string apart.
+READ_NULL_SENTINEL = "\u0000<null>\u0000"
 BULK_CSV_READ_OPTIONS = {
     "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": READ_NULL_SENTINEL,
     "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
