@@ -76,7 +76,8 @@ class EnrichmentFrames(CoreFrames):
 
     @cached_property
     def batch_plan(self) -> DataFrame:
-        return lookup.lookup_batch_plan(self.lookup_ids, self.lookup_batch_size)
+        # Read by the resume list, the binding checks and the accepted bindings.
+        return materialize(lookup.lookup_batch_plan(self.lookup_ids, self.lookup_batch_size), "batch_plan")
 
     @cached_property
     def missing_batches(self) -> DataFrame:
@@ -92,7 +93,9 @@ class EnrichmentFrames(CoreFrames):
 
     @cached_property
     def api_films(self) -> DataFrame:
-        return lookup.api_wikidata_films(self.bindings, self.batch_plan, self.inputs.lookup_responses)
+        # The published lookup table; the roll-up and the country split both read it.
+        return materialize(lookup.api_wikidata_films(self.bindings, self.batch_plan, self.inputs.lookup_responses),
+                           "api_wikidata_films")
 
     @cached_property
     def rollup(self) -> DataFrame:
