@@ -72,6 +72,14 @@ def lookup_bindings(responses: DataFrame) -> DataFrame:
     )
 
 
+def merge_binding_batches(*parts: DataFrame) -> DataFrame:
+    """Bindings of whole and split batches together; collapsing removes the repeats."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _planned_ids(plan: DataFrame) -> DataFrame:
     """Distinct (file_name, id) pairs of the plan; each batch holds at most 200 ids."""
     return plan.select("file_name", F.explode(F.array_distinct("ids")).alias("imdb_id")).withColumn("_in_batch", F.lit(True))

@@ -62,3 +62,14 @@ def top_countries(countries: DataFrame, n: int = 15) -> DataFrame:
     ranked = per_country.withColumn("country_rank", F.rank().over(Window.orderBy(F.col("movie_count").desc())))
     return ranked.where(F.col("country_rank") <= n).select(
         "country", "movie_count", F.col("country_rank").cast("int"))
+
+
+def keep_top_groups(df: DataFrame, key: str, measure, n: int) -> DataFrame:
+    """Rows whose ``key`` is among the ``n`` keys with the largest ``measure`` (ties at the edge kept).
+
+    ``measure`` is an aggregate Column; the per-key table is aggregated first
+    and the rows are kept with a semi-join, so no row leaves its partition.
+    """
+    per_key = df.groupBy(key).agg(measure.alias("_m"))
+    top = per_key.withColumn("_r", F.rank().over(Window.orderBy(F.col("_m").desc()))).where(F.col("_r") <= n)
+    return df.join(top.select(key), key, "left_semi")

@@ -32,3 +32,8 @@ def landed_snapshot_index(gross_pages: DataFrame, lookup_responses: DataFrame, a
     return stacked.select("source", "file_name", "fetched_at",
                           F.octet_length("_bytes").cast("long").alias("length"),
                           F.sha2("_bytes", 256).alias("sha256"))
+
+
+def latest_snapshot(snapshots: DataFrame, time_column: str = "modificationTime"):
+    """The newest modification time of a set of landed files, as a scalar subquery column."""
+    return snapshots.select(F.max(time_column)).scalar()
