@@ -133,3 +133,13 @@ def null_safe_key(key: ColumnOrName, salt: ColumnOrName) -> Column:
     """
     k = _col(key)
     return F.coalesce(k, F.concat(F.lit("\u0000"), _col(salt).cast("string")))
+
+
+def checksum(content: ColumnOrName, algorithm: str = "sha256") -> Column:
+    """Lower-case hex digest of bytes or text: 'md5' or 'sha256'."""
+    c = _col(content)
+    if algorithm == "md5":
+        return F.md5(c)
+    if algorithm == "sha256":
+        return F.sha2(c, 256)
+    raise ValueError(f"unsupported digest {algorithm!r}")

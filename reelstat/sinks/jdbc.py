@@ -12,17 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-              column: str | None = None, lower: int | None = None, upper: int | None = None,
-              partitions: int | None = None) -> DataFrame:
-    """Read a published table or view back, split on a numeric column when given."""
-    props = dict(properties or {})
-    if column:
-        return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
-                               numPartitions=partitions, properties=props)
-    return spark.read.jdbc(url, table, properties=props)
-
-
 def load_staging(df: DataFrame, url: str, name: str, properties: dict | None = None,
                  workers: int = 4, batch_size: int = 10000) -> str:
     """Recreate ``<name>_load`` from the frame's schema and load it with ``workers`` connections."""

@@ -16,6 +16,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from reelstat.functions import checksum
 from reelstat.sources.executors import ship_package
 
 REQUIRED_MEMBERS = ("ratings.csv", "movies.csv", "links.csv", "tags.csv")
@@ -34,7 +35,7 @@ def archive_rows(files: DataFrame) -> DataFrame:
 
 def verify_checksums(files: DataFrame) -> DataFrame:
     """Each archive's MD5 against the first token of its '.md5' sidecar (case-insensitive)."""
-    archives = archive_rows(files).select(F.col("file_name").alias("archive"), F.md5("content").alias("actual"))
+    archives = archive_rows(files).select(F.col("file_name").alias("archive"), checksum("content", "md5").alias("actual"))
     sidecars = files.where(F.col("file_name").endswith(".zip.md5")).select(
         F.expr("substring(file_name, 1, length(file_name) - 4)").alias("archive"),
         F.lower(F.get(F.split(F.trim(F.decode("content", "US-ASCII")), r"\s+", -1), 0)).alias("expected"))

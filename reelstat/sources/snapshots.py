@@ -6,6 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from reelstat.functions import checksum
+
 
 def read_snapshots(spark: SparkSession, glob: str) -> DataFrame:
     """Landed raw files as rows (path, modificationTime, length, content)."""
@@ -31,7 +33,7 @@ def landed_snapshot_index(gross_pages: DataFrame, lookup_responses: DataFrame, a
     stacked = reduce(DataFrame.unionByName, parts)
     return stacked.select("source", "file_name", "fetched_at",
                           F.octet_length("_bytes").cast("long").alias("length"),
-                          F.sha2("_bytes", 256).alias("sha256"))
+                          checksum("_bytes", "sha256").alias("sha256"))
 
 
 def latest_snapshot(snapshots: DataFrame, time_column: str = "modificationTime"):
