@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelstat.functions import key_text, title_key
+from reelstat.functions import key_text, null_safe_key, title_key
 
 RATING_COLUMNS = ["movielens_rating_count", "movielens_average_rating", "imdb_vote_count", "imdb_average_rating"]
 AWARD_MATCH_FROM = 1980  # first ceremony year that is matched to the catalog
@@ -78,10 +78,15 @@ def oscars_movies(tallies: DataFrame, candidates: DataFrame, from_year: int = AW
 
 
 def award_details(awards: DataFrame, film_years: DataFrame) -> DataFrame:
-    """Every nomination with the movie and scores its film-year matched."""
-    a = awards.alias("a")
-    o = film_years.alias("o")
-    cond = (F.col("a.ceremony_year") == F.col("o.ceremony_year")) & (F.col("a.film_title") == F.col("o.film_title"))
+    """Every nomination with the movie and scores its film-year matched.
+
+    Nominations without a film title never match; their NULL title is
+    replaced by a salted placeholder for the join so they do not all land in
+    one task.
+    """
+    a = awards.withColumn("_title", null_safe_key("film_title", "award_id")).alias("a")
+    o = film_years.withColumn("_title", F.col("film_title")).alias("o")
+    cond = (F.col("a.ceremony_year") == F.col("o.ceremony_year")) & (F.col("a._title") == F.col("o._title"))
     return a.join(o, cond, "left").select(
         "a.award_id", "a.ceremony_year", "a.category", "a.film_title", "a.nominee", "a.won",
         "a.source_url", "a.snapshot_at_utc", "o.movie_id", "o.movielens_average_rating",
