@@ -364,39 +364,56 @@ def enrichment_publish_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """The whole chain, each step recorded with its outcome.
+    """The whole chain, each step recorded as passed, failed or skipped.
 
     Order: archive checks, core transform, quality gate, publish, reconcile,
-    the three enrichment ingests, then the enrichment publish.  A failing gate
-    is recorded and the chain continues only where later steps do not depend
-    on it; the returned rows say which steps passed.
+    the three enrichment ingests, then the enrichment publish.  A failed
+    quality gate stops the core publish and everything that reads the
+    published tables (reconcile, enrichment publish); the ingests, which read
+    only landed files, still run and report.
     """
     steps: list[tuple[str, str, str]] = []
 
-    def record(name: str, fn):
+    def record(name: str, fn) -> bool:
         try:
             detail = fn()
-            steps.append((name, "passed", str(detail or "")))
+            steps.append((name, "passed", str(detail if detail is not None else "")))
             return True
         except Exception as error:
             steps.append((name, "failed", str(error).splitlines()[0][:500]))
             return False
 
-    state: dict = {}
+    def skip(name: str, reason: str) -> None:
+        steps.append((name, "skipped", reason))
+
+    frames = EnrichmentFrames(spark, root)
     record("archive_checks", lambda: archive_ingest(spark, root)[1].where(~F.col("accepted")).count())
-    record("core_transform", lambda: state.setdefault("run", run_core_transform(spark, root)).counts)
-    if "run" in state:
+    state: dict = {}
+    core_ok = record("core_transform", lambda: state.setdefault("run", run_core_transform(spark, root)).counts)
+    published_ok = False
+    if core_ok:
         run = state["run"]
         gate = quality.quality_gate(core_report(spark, run),
-                                    quality.expected_counts(EnrichmentFrames(spark, root).raw_ratings,
-                                                            EnrichmentFrames(spark, root).inputs.titles))
-        record("quality_gate", lambda: quality.enforce(gate, "quality gate").count())
-        target = run_dir(spark, "serving")
-        if record("publish_core", lambda: publish_core(spark, run, target)):
-            record("reconcile", lambda: quality.enforce(reconcile_run(spark, run, target), "reconcile").count())
+                                    quality.expected_counts(frames.raw_ratings, frames.inputs.titles))
+        if record("quality_gate", lambda: quality.enforce(gate, "quality gate").count()):
+            target = run_dir(spark, "serving")
+            published_ok = record("publish_core", lambda: publish_core(spark, run, target))
+            if published_ok:
+                record("reconcile", lambda: quality.enforce(reconcile_run(spark, run, target), "reconcile").count())
+            else:
+                skip("reconcile", "core tables not published")
+        else:
+            skip("publish_core", "quality gate failed")
+            skip("reconcile", "quality gate failed")
+    else:
+        for name in ("quality_gate", "publish_core", "reconcile"):
+            skip(name, "core transform failed")
     record("box_office_ingest", lambda: box_office_ingest_job(spark, root).count())
     record("lookup_refresh", lambda: lookup_refresh_job(spark, root).count())
     record("award_ingest", lambda: award_ingest_job(spark, root).count())
-    record("enrichment_publish",
-           lambda: enrichment_publish(spark, root, run_dir(spark, "enrichment_serving"), strict=True).count())
+    if published_ok:
+        record("enrichment_publish",
+               lambda: enrichment_publish(spark, root, run_dir(spark, "enrichment_serving"), strict=True).count())
+    else:
+        skip("enrichment_publish", "core tables not published")
     return spark.createDataFrame(steps, "step string, status string, detail string")

@@ -116,3 +116,11 @@ def test_archive_rows(spark, small_root):
     assert movies.where(F.col("title").contains(",")).count() >= 0
     tsv = jobs.catalog_tsv_rows(spark, small_root)
     assert tsv.where(F.col("tconst").isNull()).count() == 0
+
+
+def test_full_refresh_stops_publishing_after_a_failed_gate(spark, small_root):
+    steps = {r.step: r.status for r in jobs.full_refresh_job(spark, small_root).collect()}
+    assert steps["core_transform"] == "passed"
+    assert steps["quality_gate"] == "failed"
+    assert steps["publish_core"] == steps["reconcile"] == steps["enrichment_publish"] == "skipped"
+    assert steps["box_office_ingest"] == steps["lookup_refresh"] == steps["award_ingest"] == "passed"
