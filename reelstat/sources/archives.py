@@ -38,7 +38,7 @@ def verify_checksums(files: DataFrame) -> DataFrame:
     archives = archive_rows(files).select(F.col("file_name").alias("archive"), checksum("content", "md5").alias("actual"))
     sidecars = files.where(F.col("file_name").endswith(".zip.md5")).select(
         F.expr("substring(file_name, 1, length(file_name) - 4)").alias("archive"),
-        F.lower(F.get(F.split(F.trim(F.decode("content", "US-ASCII")), r"\s+", -1), 0)).alias("expected"))
+        F.lower(F.nullif(F.regexp_extract(F.decode("content", "US-ASCII"), r"^\s*(\S+)", 1), F.lit(""))).alias("expected"))
     joined = archives.join(sidecars, "archive", "left")
     return joined.select("archive", "expected", "actual",
                          F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)).alias("passed"))

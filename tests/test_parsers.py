@@ -168,3 +168,13 @@ def test_landed_pages_parse_like_a_plain_reading(spark, scale):
     for page_id, html in pages.items():
         found, rows = html_tables.target_rows(html)
         assert sorted(got.get(page_id, [])) == list(enumerate(rows, start=1))
+
+
+def test_sidecar_token_after_leading_space(spark):
+    import hashlib
+    data = b"zip bytes"
+    files = spark.createDataFrame([("a.zip", bytearray(data)),
+                                   ("a.zip.md5", bytearray(b"\t " + hashlib.md5(data).hexdigest().encode() + b"\n")),
+                                   ("b.zip", bytearray(b"x"))], "file_name string, content binary")
+    rows = {r.archive: (r.expected, r.passed) for r in archives.verify_checksums(files).collect()}
+    assert rows == {"a.zip": (hashlib.md5(data).hexdigest(), True), "b.zip": (None, False)}
