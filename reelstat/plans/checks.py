@@ -83,7 +83,7 @@ def reconcile_tables(spark: SparkSession, root: str) -> DataFrame:
                              f.release_years, f.genres_view)
 
 
-# Reference SQL (DuckDB) for the checks that the SQL dialect can state.
+# Equivalent SQL (DuckDB) for the checks that the SQL dialect can state.
 from reelstat.plans.enrichment import LOOKUP_CTES  # noqa: E402
 
 LANDED_SNAPSHOT_INDEX_SQL = """

@@ -118,7 +118,7 @@ def top_countries(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_countries(EnrichmentFrames(spark, root).wikidata_countries)
 
 
-# Reference SQL (DuckDB) for the measures that depend only on the core and
+# Equivalent SQL (DuckDB) for the measures that depend only on the core and
 # lookup tables.
 WELL_SUPPORTED_MOVIES_SQL = LOOKUP_CTES + """
 SELECT * FROM movies_view WHERE movielens_rating_count >= 1000 AND imdb_vote_count >= 1000"""
@@ -173,7 +173,7 @@ SELECT country, movie_count, country_rank FROM (
     FROM (SELECT country, count(DISTINCT movie_id) AS movie_count FROM wikidata_countries GROUP BY country))
 WHERE country_rank <= 15"""
 
-# Reference SQL (DuckDB) for the measures over the matched views; they need
+# Equivalent SQL (DuckDB) for the measures over the matched views; they need
 # the parsed tables named in ``MATCHING_CTES``.
 from reelstat.plans.enrichment import MATCHING_CTES  # noqa: E402
 

@@ -259,7 +259,7 @@ def audit_archives(spark: SparkSession, root: str) -> DataFrame:
     return archives.audit_archives(CoreFrames(spark, root).inputs.archive_files)
 
 
-# Reference SQL (DuckDB) for the lookup family.  LOOKUP_CTES extends the core
+# Equivalent SQL (DuckDB) for the lookup family.  LOOKUP_CTES extends the core
 # chain with ids, plan, bindings and their roll-ups.
 from reelstat.plans.core import CORE_CTES  # noqa: E402
 
@@ -365,7 +365,7 @@ SELECT movie_id, title, release_year, title_key,
 FROM keyed
 """
 
-# Reference SQL (DuckDB) for the matched views.  These read two parsed tables
+# Equivalent SQL (DuckDB) for the matched views.  These read two parsed tables
 # besides the raw ones: ``top_grossing_films`` (accepted page rows) and
 # ``oscars_awards`` (accepted nominations), since HTML and mixed-encoding
 # CSV parsing have no SQL form.
