@@ -15,6 +15,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The fact table is written partitioned by rating year (about 30 values):
+    # one open writer per year and task avoids sorting each task's rows by
+    # year first; beyond 32 open files Spark falls back to sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 
