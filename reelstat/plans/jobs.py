@@ -162,7 +162,8 @@ def reconcile_published(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_run(spark, run, target)
 
 
-def archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+def archive_ingest(spark: SparkSession, root: str, out: str | None = None,
+                   frames: EnrichmentFrames | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted archives' member lines and a report of every archive's checks.
 
     An archive is accepted when its digest matches its sidecar and every
@@ -230,19 +231,28 @@ def catalog_tsv_rows(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.get("f", i) != null_marker, F.get("f", i)).alias(name) for i, name in enumerate(TSV_COLUMNS)])
 
 
-def box_office_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ranked film rows of every page passing its rank check; rejected pages are reported."""
-    f = EnrichmentFrames(spark, root)
-    out = run_dir(spark, "box_office")
+def box_office_ingest_job(spark: SparkSession, root: str, frames: EnrichmentFrames | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Ranked film rows of every page passing its rank check; rejected pages are reported.
+
+    With ``out`` the table and the rejection report replace what an earlier
+    run wrote there; without it each run gets a fresh folder.
+    """
+    f = frames or EnrichmentFrames(spark, root)
+    out = out or run_dir(spark, "box_office")
     files.write_table(f.rank_checks.where(~F.col("passed")), f"{out}/rejected_pages")
     files.write_table(f.top_grossing_films, f"{out}/top_grossing")
     return files.read_table_at(spark, f"{out}/top_grossing")
 
 
-def award_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Nominations of award files passing every check; failing files are reported and withheld."""
-    f = EnrichmentFrames(spark, root)
-    out = run_dir(spark, "awards")
+def award_ingest_job(spark: SparkSession, root: str, frames: EnrichmentFrames | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Nominations of award files passing every check; failing files are reported and withheld.
+
+    With ``out`` the table replaces what an earlier run wrote there.
+    """
+    f = frames or EnrichmentFrames(spark, root)
+    out = out or run_dir(spark, "awards")
     files.write_table(f.award_checks.where(~F.col("passed")), f"{out}/rejected_files")
     keys = quality.key_checks(f.awards, "oscars_awards", ["award_id"], [])
     if keys.where(F.col("violations") > 0).limit(1).count():
@@ -251,8 +261,9 @@ def award_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return files.read_table_at(spark, f"{out}/oscars_awards")
 
 
-def lookup_refresh(spark: SparkSession, root: str, out: str | None = None) -> dict[str, str]:
-    f = EnrichmentFrames(spark, root)
+def lookup_refresh(spark: SparkSession, root: str, out: str | None = None,
+                   frames: EnrichmentFrames | None = None) -> dict[str, str]:
+    f = frames or EnrichmentFrames(spark, root)
     out = out or run_dir(spark, "lookup")
     files.write_table(f.missing_batches, f"{out}/resume_batches")
     files.write_table(quarantined_bindings(f.bindings, f.batch_plan), f"{out}/quarantine")
@@ -261,9 +272,9 @@ def lookup_refresh(spark: SparkSession, root: str, out: str | None = None) -> di
             "api": f"{out}/api_wikidata_films"}
 
 
-def lookup_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+def lookup_refresh_job(spark: SparkSession, root: str, frames: EnrichmentFrames | None = None) -> DataFrame:
     """Rebuild the id-lookup table from landed answers; list unlanded batches; quarantine bad bindings."""
-    paths = lookup_refresh(spark, root)
+    paths = lookup_refresh(spark, root, frames=frames)
     api = files.read_table_at(spark, paths["api"])
     if api.limit(1).count() == 0:
         raise JobFailed("the lookup answers hold no accepted binding")
@@ -311,14 +322,15 @@ def export_lookup_csv(spark: SparkSession, root: str, strict: bool = False) -> D
     return files.read_export_csv(spark, target, EXPORT_LOOKUP_SCHEMA)
 
 
-def enrichment_publish(spark: SparkSession, root: str, target: str, strict: bool = True) -> DataFrame | None:
+def enrichment_publish(spark: SparkSession, root: str, target: str, strict: bool = True,
+                       frames: EnrichmentFrames | None = None) -> DataFrame | None:
     """Publish the three enrichment tables and five matched views together, behind three gates.
 
     Gates: no key or NOT NULL violation, no planned lookup batch missing,
     every source matching some movie.  On failure nothing is published and
     :class:`JobFailed` is raised (or ``None`` returned when not strict).
     """
-    f = EnrichmentFrames(spark, root)
+    f = frames or EnrichmentFrames(spark, root)
     out = run_dir(spark, "enrichment")
     staged = {"top_grossing": f.top_grossing_films, "api_wikidata_films": f.api_films, "oscars_awards": f.awards}
     for name, df in staged.items():
@@ -387,7 +399,7 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
         steps.append((name, "skipped", reason))
 
     frames = EnrichmentFrames(spark, root)
-    record("archive_checks", lambda: archive_ingest(spark, root)[1].where(~F.col("accepted")).count())
+    record("archive_checks", lambda: archive_ingest(spark, root, frames=frames)[1].where(~F.col("accepted")).count())
     state: dict = {}
     core_ok = record("core_transform", lambda: state.setdefault("run", run_core_transform(spark, root)).counts)
     published_ok = False
@@ -408,12 +420,13 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     else:
         for name in ("quality_gate", "publish_core", "reconcile"):
             skip(name, "core transform failed")
-    record("box_office_ingest", lambda: box_office_ingest_job(spark, root).count())
-    record("lookup_refresh", lambda: lookup_refresh_job(spark, root).count())
-    record("award_ingest", lambda: award_ingest_job(spark, root).count())
+    record("box_office_ingest", lambda: box_office_ingest_job(spark, root, frames).count())
+    record("lookup_refresh", lambda: lookup_refresh_job(spark, root, frames).count())
+    record("award_ingest", lambda: award_ingest_job(spark, root, frames).count())
     if published_ok:
         record("enrichment_publish",
-               lambda: enrichment_publish(spark, root, run_dir(spark, "enrichment_serving"), strict=True).count())
+               lambda: enrichment_publish(spark, root, run_dir(spark, "enrichment_serving"), strict=True,
+                                          frames=frames).count())
     else:
         skip("enrichment_publish", "core tables not published")
     return spark.createDataFrame(steps, "step string, status string, detail string")

@@ -124,3 +124,12 @@ def test_full_refresh_stops_publishing_after_a_failed_gate(spark, small_root):
     assert steps["quality_gate"] == "failed"
     assert steps["publish_core"] == steps["reconcile"] == steps["enrichment_publish"] == "skipped"
     assert steps["box_office_ingest"] == steps["lookup_refresh"] == steps["award_ingest"] == "passed"
+
+
+def test_ingest_reruns_replace_rows(spark, small_root):
+    out = jobs.run_dir(spark, "ingest")
+    first = jobs.box_office_ingest_job(spark, small_root, out=out).count()
+    again = jobs.box_office_ingest_job(spark, small_root, out=out).count()
+    assert first == again == spark.read.parquet(f"{out}/top_grossing").count()
+    a1 = jobs.award_ingest_job(spark, small_root, out=out).count()
+    assert jobs.award_ingest_job(spark, small_root, out=out).count() == a1
