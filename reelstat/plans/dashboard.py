@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import measures, ranking, views
+from reelstat.plans.core import CoreFrames
 from reelstat.plans.enrichment import LOOKUP_CTES, EnrichmentFrames
 
 YEAR_SLICE = (1990, 2009)  # the dashboard's example year range
@@ -12,32 +13,32 @@ YEAR_SLICE = (1990, 2009)  # the dashboard's example year range
 
 def well_supported_movies(spark: SparkSession, root: str) -> DataFrame:
     """Movies with at least 1,000 ratings and 1,000 votes."""
-    return measures.well_supported_movies(EnrichmentFrames(spark, root).movies_view)
+    return measures.well_supported_movies(CoreFrames(spark, root).movies_view)
 
 
 def movies_in_year_range(spark: SparkSession, root: str) -> DataFrame:
     """Movies released 1990 to 2009."""
-    return measures.movies_in_year_range(EnrichmentFrames(spark, root).movies_view, *YEAR_SLICE)
+    return measures.movies_in_year_range(CoreFrames(spark, root).movies_view, *YEAR_SLICE)
 
 
 def movie_means(spark: SparkSession, root: str) -> DataFrame:
     """Movie totals and plain means of per-movie means, all years."""
-    return measures.movie_means(EnrichmentFrames(spark, root).movies_view)
+    return measures.movie_means(CoreFrames(spark, root).movies_view)
 
 
 def year_trend(spark: SparkSession, root: str) -> DataFrame:
     """Ratings per year with support-gated means, all years."""
-    return measures.year_trend(EnrichmentFrames(spark, root).release_years)
+    return measures.year_trend(CoreFrames(spark, root).release_years)
 
 
 def genre_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: total ratings and weighted mean, all years."""
-    return measures.genre_ranking(EnrichmentFrames(spark, root).genres_view)
+    return measures.genre_ranking(CoreFrames(spark, root).genres_view)
 
 
 def scale_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Well-supported movies by title: means on both scales."""
-    return measures.scale_comparison(EnrichmentFrames(spark, root).movies_view)
+    return measures.scale_comparison(CoreFrames(spark, root).movies_view)
 
 
 def gross_vs_rating(spark: SparkSession, root: str) -> DataFrame:
@@ -85,17 +86,17 @@ def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def top_movies(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-rated well-supported movies."""
-    return ranking.top_movies(EnrichmentFrames(spark, root).movies_view)
+    return ranking.top_movies(CoreFrames(spark, root).movies_view)
 
 
 def latest_years(spark: SparkSession, root: str) -> DataFrame:
     """The ten newest release years."""
-    return ranking.latest_years(EnrichmentFrames(spark, root).release_years)
+    return ranking.latest_years(CoreFrames(spark, root).release_years)
 
 
 def busiest_genre_years(spark: SparkSession, root: str) -> DataFrame:
     """The ten genre-years with the most ratings."""
-    return ranking.busiest_genre_years(EnrichmentFrames(spark, root).genres_view)
+    return ranking.busiest_genre_years(CoreFrames(spark, root).genres_view)
 
 
 def top_grossing(spark: SparkSession, root: str) -> DataFrame:
