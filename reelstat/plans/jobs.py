@@ -126,6 +126,16 @@ def publish_core(spark: SparkSession, run: CoreRun, target: str) -> str:
     return published.publish(frames, target, {"fact_ratings": ["rating_year"]})
 
 
+def publish_core_jdbc(spark: SparkSession, run: CoreRun, url: str, properties: dict | None = None) -> None:
+    """Publish a core run to a serving database: staging loads, then one swap transaction with the views."""
+    from reelstat.sinks import jdbc
+    frames = {name: files.read_table_at(spark, run.path(name))
+              for name in ("dim_movies", "movie_metrics", "genre_metrics", "fact_ratings")}
+    frames["fact_ratings"] = frames["fact_ratings"].select(
+        "user_id", "movie_id", "rating", "rating_timestamp", "rated_at", "rating_year")
+    jdbc.publish_tables(frames, url, properties, views=jdbc.CORE_VIEW_SQL)
+
+
 def publish_core_tables(spark: SparkSession, root: str) -> DataFrame:
     """Run the core transform, publish tables and views together, and list what is published."""
     run = run_core_transform(spark, root)

@@ -21,9 +21,18 @@ def load_staging(df: DataFrame, url: str, name: str, properties: dict | None = N
     return staging
 
 
+RENAME_SQL = "ALTER TABLE {src} RENAME TO {dst}"
+
+
 def swap_in(spark: SparkSession, url: str, names: list[str], statements_after: list[str] | None = None,
-            properties: dict | None = None) -> None:
-    """Rename every staged table into place in one transaction, then run extra statements (views)."""
+            properties: dict | None = None, statements_before: list[str] | None = None,
+            rename_sql: str = RENAME_SQL) -> None:
+    """Rename every staged table into place in one transaction, then run extra statements (views).
+
+    ``statements_before`` run first in the same transaction (for example
+    dropping views that depend on the tables); ``rename_sql`` is the target
+    dialect's rename statement.
+    """
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for key, value in (properties or {}).items():
@@ -33,11 +42,16 @@ def swap_in(spark: SparkSession, url: str, names: list[str], statements_after: l
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         meta = conn.getMetaData()
+        for sql in statements_before or []:
+            stmt.execute(sql)
         for name in names:
-            existing = meta.getTables(None, None, name.upper(), None)
-            if existing.next():
+            existing = meta.getTables(None, None, name, None)
+            found = existing.next()
+            if not found:
+                found = meta.getTables(None, None, name.upper(), None).next()
+            if found:
                 stmt.execute(f"DROP TABLE {name}")
-            stmt.execute(f"RENAME TABLE {name}_load TO {name}")
+            stmt.execute(rename_sql.format(src=f"{name}_load", dst=name))
         for sql in statements_after or []:
             stmt.execute(sql)
         conn.commit()
@@ -49,11 +63,43 @@ def swap_in(spark: SparkSession, url: str, names: list[str], statements_after: l
 
 
 def publish_tables(frames: dict[str, DataFrame], url: str, properties: dict | None = None,
-                   views: list[str] | None = None) -> None:
-    """Load every frame to staging first; only when all loads succeeded, swap them in together."""
+                   views: dict[str, str] | None = None, rename_sql: str = RENAME_SQL) -> None:
+    """Load every frame to staging first; only when all loads succeeded, swap them in together.
+
+    ``views`` maps view names to their SELECT text; they are dropped before
+    and recreated after the renames, inside the same transaction.
+    """
     if not frames:
         return
     spark = next(iter(frames.values())).sparkSession
     for name, df in frames.items():
         load_staging(df, url, name, properties)
-    swap_in(spark, url, list(frames), views, properties)
+    views = views or {}
+    swap_in(spark, url, list(frames),
+            statements_after=[f"CREATE VIEW {name} AS {select}" for name, select in views.items()],
+            statements_before=[f"DROP VIEW IF EXISTS {name}" for name in views],
+            properties=properties, rename_sql=rename_sql)
+
+
+# The four core serving views in portable SQL, for the serving database.
+CORE_VIEW_SQL = {
+    "overview": (
+        "SELECT count(*) AS movie_count, "
+        "sum(CASE WHEN movielens_rating_count > 0 THEN 1 ELSE 0 END) AS rated_movie_count, "
+        "coalesce(sum(movielens_rating_count), 0) AS movielens_rating_count, "
+        "sum(CASE WHEN imdb_average_rating IS NOT NULL THEN 1 ELSE 0 END) AS imdb_movie_count, "
+        "coalesce(sum(imdb_vote_count), 0) AS imdb_vote_count FROM movie_metrics"),
+    "movies": (
+        "SELECT movie_id, title, genres, release_year, runtime_minutes, tconst, movielens_rating_count, "
+        "movielens_average_rating, imdb_vote_count, imdb_average_rating FROM movie_metrics"),
+    "release_year": (
+        "SELECT release_year, sum(CASE WHEN movielens_rating_count > 0 THEN 1 ELSE 0 END) AS rated_movie_count, "
+        "coalesce(sum(movielens_rating_count), 0) AS movielens_rating_count, "
+        "sum(movielens_average_rating * movielens_rating_count) / nullif(sum(movielens_rating_count), 0) "
+        "AS movielens_average_rating, "
+        "sum(CASE WHEN imdb_average_rating IS NOT NULL THEN 1 ELSE 0 END) AS imdb_movie_count, "
+        "coalesce(sum(imdb_vote_count), 0) AS imdb_vote_count, "
+        "sum(imdb_average_rating * imdb_vote_count) / nullif(sum(imdb_vote_count), 0) "
+        "AS imdb_weighted_average_rating FROM movie_metrics WHERE release_year IS NOT NULL GROUP BY release_year"),
+    "genres": "SELECT genre, release_year, rating_count, average_rating AS movielens_average_rating FROM genre_metrics",
+}
