@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import measures, ranking, views
 from reelstat.plans.core import CoreFrames
-from reelstat.plans.enrichment import LOOKUP_CTES, EnrichmentFrames
+from reelstat.plans.enrichment import LOOKUP_CTES, MATCHING_CTES, EnrichmentFrames
 
 YEAR_SLICE = (1990, 2009)  # the dashboard's example year range
 
@@ -176,8 +176,6 @@ WHERE country_rank <= 15"""
 
 # Equivalent SQL (DuckDB) for the measures over the matched views; they need
 # the parsed tables named in ``MATCHING_CTES``.
-from reelstat.plans.enrichment import MATCHING_CTES  # noqa: E402
-
 GROSS_VS_RATING_SQL = MATCHING_CTES + """
 SELECT web_title, CAST(sum(worldwide_gross_usd) AS BIGINT) AS total_gross,
        avg(movielens_average_rating) AS mean_movielens_rating, avg(imdb_average_rating) AS mean_imdb_rating

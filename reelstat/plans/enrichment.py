@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import awards as award_ops, box_office as box_ops, lookup, matching
-from reelstat.plans.core import CoreFrames
+from reelstat.plans.core import CORE_CTES, CoreFrames
 from reelstat.session import materialize
 from reelstat.sources import archives, award_files, html_tables
 
@@ -261,8 +261,6 @@ def audit_archives(spark: SparkSession, root: str) -> DataFrame:
 
 # Equivalent SQL (DuckDB) for the lookup family.  LOOKUP_CTES extends the core
 # chain with ids, plan, bindings and their roll-ups.
-from reelstat.plans.core import CORE_CTES  # noqa: E402
-
 LOOKUP_CTES = CORE_CTES + r"""
 , lookup_ids AS (
     SELECT row_number() OVER (ORDER BY tconst, movie_id) AS position, tconst

@@ -3,7 +3,6 @@
 import gzip
 import io
 import zipfile
-import zlib
 
 import pytest
 
