@@ -88,7 +88,8 @@ def _planned_ids(plan: DataFrame) -> DataFrame:
 def classify_bindings(bindings: DataFrame, plan: DataFrame) -> DataFrame:
     """Bindings with flags: planned file, id of its own batch, well-formed item id, reason."""
     planned_files = plan.select("file_name", F.lit(True).alias("_planned"))
-    salted = bindings.withColumn("_k", null_safe_key("imdb_id", F.monotonically_increasing_id()))
+    # A deterministic salt (a hash of the binding) keeps task retries repeatable.
+    salted = bindings.withColumn("_k", null_safe_key("imdb_id", F.xxhash64("file_name", "wikidata_id", "country")))
     pairs = _planned_ids(plan).withColumnRenamed("imdb_id", "_k")
     flagged = (salted.join(planned_files, "file_name", "left")
                .join(pairs, ["file_name", "_k"], "left")
