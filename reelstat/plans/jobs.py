@@ -60,7 +60,11 @@ def run_core_transform(spark: SparkSession, root: str, out: str | None = None) -
     raw_obs, valid_obs, dim_obs = Observation("raw"), Observation("valid"), Observation("dim")
     raw = f.raw_ratings.observe(raw_obs, F.count(F.lit(1)).alias("n"))
     fact = ratings.fact_ratings(ratings.valid_ratings(raw)).observe(valid_obs, F.count(F.lit(1)).alias("n"))
-    files.write_table(fact, run.path("fact_ratings"), ["rating_year"])
+    # Without a shuffle every input task would write one small file per rating
+    # year.  The rebalance hint shuffles by year once and lets AQE cut each
+    # year into partitions of the advisory size, so files come out evenly
+    # sized however the input was split, and a busy year spreads over many tasks.
+    files.write_table(fact.hint("rebalance", "rating_year"), run.path("fact_ratings"), ["rating_year"])
     dim = f.dim.observe(dim_obs, F.count(F.lit(1)).alias("n"), F.count("imdb_average_rating").alias("scored"))
     files.write_table(dim, run.path("dim_movies"))
 
@@ -100,7 +104,7 @@ def fact_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     f = EnrichmentFrames(spark, root)
     path = f"{run_dir(spark, 'fact')}/fact_ratings"
     for _ in range(2):
-        files.write_table(f.fact, path, ["rating_year"])
+        files.write_table(f.fact.hint("rebalance", "rating_year"), path, ["rating_year"])
     return files.read_table_at(spark, path).groupBy("rating_year").agg(F.count(F.lit(1)).alias("rating_count"))
 
 
