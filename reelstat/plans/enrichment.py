@@ -296,7 +296,7 @@ LOOKUP_CTES = CORE_CTES + r"""
                AS country_of_origin,
            'https://query.wikidata.org/sparql' AS source_url,
            (SELECT max(fetched_at) FROM lookup_responses
-             WHERE file_name IN (SELECT file_name FROM batch_plan)) AS snapshot_at_utc
+             WHERE file_name IN (SELECT file_name FROM batch_plan)) AT TIME ZONE 'UTC' AS snapshot_at_utc
     FROM flagged WHERE planned AND own_batch AND good_item
     GROUP BY imdb_id, wikidata_id
 ), rollup AS (
