@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import awards as award_ops, box_office as box_ops, lookup, matching
 from reelstat.plans.core import CORE_CTES, CoreFrames
-from reelstat.session import materialize
+from reelstat.session import materialize, remove_made
 from reelstat.sources import archives, award_files, html_tables
 
 INGEST_MIN_AWARD_ROWS = 20  # rows a landed award file must hold to be accepted
@@ -20,16 +20,24 @@ class EnrichmentFrames(CoreFrames):
     award_min_rows = INGEST_MIN_AWARD_ROWS
     lookup_batch_size = lookup.BATCH_SIZE
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.made: list[str] = []  # folders written by ``materialize`` for this instance
+
+    def release(self) -> None:
+        """Remove the intermediate tables this instance wrote; frames built on them become unusable."""
+        remove_made(self.spark, self.made)
+
     # movie_metrics feeds the lookup plan, the matching candidates and every
     # view; it is computed once and read from the shared checkpoint folder.
     @cached_property
     def metrics(self) -> DataFrame:
-        return materialize(CoreFrames.metrics.func(self), "movie_metrics")
+        return materialize(CoreFrames.metrics.func(self), "movie_metrics", self.made)
 
     # top-grossing pages
     @cached_property
     def parsed_pages(self) -> DataFrame:
-        return materialize(html_tables.parse_table_pages(self.inputs.gross_pages), "page_cells")
+        return materialize(html_tables.parse_table_pages(self.inputs.gross_pages), "page_cells", self.made)
 
     @cached_property
     def table_cells(self) -> DataFrame:
@@ -50,7 +58,7 @@ class EnrichmentFrames(CoreFrames):
     # award files
     @cached_property
     def decoded_awards(self) -> DataFrame:
-        return materialize(award_files.decode_award_files(self.inputs.award_files), "award_records")
+        return materialize(award_files.decode_award_files(self.inputs.award_files), "award_records", self.made)
 
     @cached_property
     def award_records(self) -> DataFrame:
@@ -77,7 +85,8 @@ class EnrichmentFrames(CoreFrames):
     @cached_property
     def batch_plan(self) -> DataFrame:
         # Read by the resume list, the binding checks and the accepted bindings.
-        return materialize(lookup.lookup_batch_plan(self.lookup_ids, self.lookup_batch_size), "batch_plan")
+        return materialize(lookup.lookup_batch_plan(self.lookup_ids, self.lookup_batch_size), "batch_plan",
+                           self.made)
 
     @cached_property
     def missing_batches(self) -> DataFrame:
@@ -95,7 +104,7 @@ class EnrichmentFrames(CoreFrames):
     def api_films(self) -> DataFrame:
         # The published lookup table; the roll-up and the country split both read it.
         return materialize(lookup.api_wikidata_films(self.bindings, self.batch_plan, self.inputs.lookup_responses),
-                           "api_wikidata_films")
+                           "api_wikidata_films", self.made)
 
     @cached_property
     def rollup(self) -> DataFrame:

@@ -443,4 +443,6 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
                                           frames=frames).count())
     else:
         skip("enrichment_publish", "core tables not published")
+    # Every step wrote its own output; the shared intermediates are no longer read.
+    frames.release()
     return spark.createDataFrame(steps, "step string, status string, detail string")

@@ -74,7 +74,7 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(1, os.cpu_count() or 1)
 
 
-def materialize(df, name: str = "materialized"):
+def materialize(df, name: str = "materialized", made: list | None = None):
     """Write ``df`` as a Parquet table below the shared folder and return a frame reading it.
 
     Used where one expensive input (a full aggregation of the ratings, or
@@ -85,4 +85,15 @@ def materialize(df, name: str = "materialized"):
     """
     path = run_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    if made is not None:
+        made.append(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_made(spark: SparkSession, paths: list) -> None:
+    """Delete folders that this process wrote itself (as recorded by ``materialize``)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while paths:
+        p = jvm.org.apache.hadoop.fs.Path(paths.pop())
+        p.getFileSystem(conf).delete(p, True)

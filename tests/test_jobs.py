@@ -133,3 +133,14 @@ def test_ingest_reruns_replace_rows(spark, small_root):
     assert first == again == spark.read.parquet(f"{out}/top_grossing").count()
     a1 = jobs.award_ingest_job(spark, small_root, out=out).count()
     assert jobs.award_ingest_job(spark, small_root, out=out).count() == a1
+
+
+def test_release_removes_only_what_the_frames_wrote(spark, small_root):
+    import os
+    f = EnrichmentFrames(spark, small_root)
+    f.metrics, f.parsed_pages
+    made = [p.replace("file:", "") for p in f.made]
+    assert len(made) == 2 and all(os.path.isdir(p) for p in made)
+    f.release()
+    assert not any(os.path.exists(p) for p in made) and f.made == []
+    assert os.path.exists(os.path.join(small_root, "film_ratings.parquet"))
