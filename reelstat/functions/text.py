@@ -143,3 +143,32 @@ def checksum(content: ColumnOrName, algorithm: str = "sha256") -> Column:
     if algorithm == "sha256":
         return F.sha2(c, 256)
     raise ValueError(f"unsupported digest {algorithm!r}")
+
+
+# One CSV field after the start of the line or a comma: a double-quoted field
+# (quotes inside doubled) or a run of characters without commas.
+CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+
+def csv_fields(line: ColumnOrName, null_text: str | None = "\\N") -> Column:
+    """The fields of one comma-separated record as an array of strings.
+
+    Quoted fields lose their quotes and doubled quotes become one; an empty
+    unquoted field stays the empty string and ``null_text`` becomes NULL.
+    An empty line has no fields; fields missing from a short record are
+    simply absent (``get`` gives NULL).  Spark's ``from_csv`` cannot tell an
+    empty field from NULL, which is why records are split this way.
+    """
+    text = _col(line)
+    raw = F.when(text == "", F.array().cast("array<string>")).otherwise(
+        F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1))
+
+    def unquote(field: Column) -> Column:
+        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+        inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+        value = F.when(quoted, inner).otherwise(field)
+        if null_text is None:
+            return value
+        return F.when(field == F.lit(null_text), F.lit(None).cast("string")).otherwise(value)
+
+    return F.transform(raw, unquote)

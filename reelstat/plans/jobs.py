@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
+from reelstat.functions import csv_fields
 from reelstat.operators import catalog, quality, ratings, views
 from reelstat.operators.lookup import quarantined_bindings
 from reelstat.plans.checks import landed_snapshot_index as snapshot_index_query
@@ -207,26 +208,28 @@ def archive_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return archive_ingest(spark, root)[0]
 
 
-def _member_records(lines: DataFrame, member: str, schema: str) -> DataFrame:
+def _member_fields(lines: DataFrame, member: str) -> DataFrame:
+    """Records after the header of one required member, split into fields on the JVM."""
     body = lines.where(F.col("member").endswith(f"/{member}") & (F.col("line_no") > 1))
-    options = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N", "mode": "PERMISSIVE"}
-    return body.select("archive", F.from_csv("line", schema, options).alias("r"))
+    return body.select("archive", csv_fields("line").alias("f"))
 
 
 def archive_ratings_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed records of the ratings member of every accepted archive."""
-    lines = archive_ingest(spark, root)[0]
-    parsed = _member_records(lines, "ratings.csv", "userId BIGINT, movieId BIGINT, rating DOUBLE, ts BIGINT")
-    return parsed.select("archive", F.col("r.userId").alias("user_id"), F.col("r.movieId").alias("movie_id"),
-                         F.col("r.rating").alias("rating"), F.col("r.ts").alias("rating_timestamp"))
+    """Typed records of the ratings member of every accepted archive; unparsable fields are NULL."""
+    fields = _member_fields(archive_ingest(spark, root)[0], "ratings.csv")
+    f = F.col("f")
+    return fields.select("archive", F.get(f, 0).try_cast("long").alias("user_id"),
+                         F.get(f, 1).try_cast("long").alias("movie_id"),
+                         F.get(f, 2).try_cast("double").alias("rating"),
+                         F.get(f, 3).try_cast("long").alias("rating_timestamp"))
 
 
 def archive_movie_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the movies member of every accepted archive; quoted titles stay whole."""
-    lines = archive_ingest(spark, root)[0]
-    parsed = _member_records(lines, "movies.csv", "movieId BIGINT, title STRING, genres STRING")
-    return parsed.select("archive", F.col("r.movieId").alias("movie_id"), F.col("r.title").alias("title"),
-                         F.col("r.genres").alias("genres"))
+    """Records of the movies member of every accepted archive; quoted titles stay whole, nothing is trimmed."""
+    fields = _member_fields(archive_ingest(spark, root)[0], "movies.csv")
+    f = F.col("f")
+    return fields.select("archive", F.get(f, 0).try_cast("long").alias("movie_id"),
+                         F.get(f, 1).alias("title"), F.get(f, 2).alias("genres"))
 
 
 TSV_COLUMNS = ["tconst", "title_type", "primary_title", "original_title", "is_adult", "start_year", "end_year",

@@ -91,3 +91,24 @@ def test_catalog_tsv_rows(spark, scale):
             expected.append((r.file_name, *fields[:9]))
     got = jobs.catalog_tsv_rows(spark, root)
     assert spark_rows(got) == spark_rows(spark.createDataFrame(expected, got.schema))
+
+
+def test_movie_records_keep_empty_text(spark, tmp_path):
+    # A made-up archive with an empty title, a NULL marker, a quoted empty title and a short row.
+    import datetime as dt
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        zf.writestr("m/ratings.csv", "userId,movieId,rating,timestamp\n1,2,four,5\n3,4\n")
+        zf.writestr("m/movies.csv", 'movieId,title,genres\n1,,\\N\n2,"",Drama\n3, Padded ,x\n4\n')
+        zf.writestr("m/links.csv", "movieId,imdbId,tmdbId\n")
+        zf.writestr("m/tags.csv", "")
+    data = buffer.getvalue()
+    when = dt.datetime(2025, 1, 1)
+    rows = [("m.zip", when, bytearray(data)), ("m.zip.md5", when, bytearray(hashlib.md5(data).hexdigest().encode()))]
+    root = str(tmp_path)
+    spark.createDataFrame(rows, "file_name string, fetched_at timestamp, content binary").write.parquet(
+        f"{root}/archive_files.parquet")
+    movies = sorted(tuple(r)[1:] for r in jobs.archive_movie_rows(spark, root).collect())
+    assert movies == [(1, "", None), (2, "", "Drama"), (3, " Padded ", "x"), (4, None, None)]
+    ratings = sorted(tuple(r)[1:] for r in jobs.archive_ratings_rows(spark, root).collect())
+    assert ratings == [(1, 2, None, 5), (3, 4, None, None)]

@@ -106,3 +106,10 @@ def test_safe_ratio_and_percent(spark):
     rows = df.select(fx.safe_ratio(F.col("a"), F.col("b")).alias("r"), fx.percent(F.col("a"), F.col("b")).alias("p")).collect()
     assert rows[0].r is None and rows[0].p is None
     assert rows[1].p == 66.67
+
+
+@pytest.mark.parametrize("line,fields", [
+    ("1,,x", ["1", "", "x"]), ('2,"",y', ["2", "", "y"]), ('3,\\N,"a ""b"", c"', ["3", None, 'a "b", c']),
+    ("4, sp ,z", ["4", " sp ", "z"]), ("5", ["5"]), ("", []), ("7,", ["7", ""])])
+def test_csv_fields(spark, line, fields):
+    assert one(spark, fx.csv_fields("x"), line) == fields

@@ -119,7 +119,7 @@ def _corrupt_first_member(data: bytes) -> bytes:
 def test_archive_checks_and_lines(spark):
     import hashlib
     good = _zip({"d/ratings.csv": b"userId,movieId,rating,timestamp\r\n1,2,4.0,5\n",
-                 "d/movies.csv": b'movieId,title,genres\n1,"A, The (1999)",Drama',
+                 "d/movies.csv": b'movieId,title,genres\n1,"A, The (1999)",Drama\n2,,\\N\n3,"",x',
                  "d/links.csv": b"movieId,imdbId,tmdbId\n", "d/tags.csv": b""})
     missing = _zip({"e/ratings.csv": b"x\n"})
     damaged = _corrupt_first_member(_zip({"f/ratings.csv": b"a" * 100, "f/movies.csv": b"m\n",
@@ -139,7 +139,8 @@ def test_archive_checks_and_lines(spark):
     for r in lines:
         by_member.setdefault(r.member, []).append((r.line_no, r.line))
     assert sorted(by_member["d/ratings.csv"]) == [(1, "userId,movieId,rating,timestamp"), (2, "1,2,4.0,5")]
-    assert sorted(by_member["d/movies.csv"]) == [(1, "movieId,title,genres"), (2, '1,"A, The (1999)",Drama')]
+    assert sorted(by_member["d/movies.csv"]) == [(1, "movieId,title,genres"), (2, '1,"A, The (1999)",Drama'),
+                                                 (3, "2,,\\N"), (4, '3,"",x')]
     assert "d/tags.csv" not in by_member
 
 
