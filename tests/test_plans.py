@@ -58,3 +58,15 @@ def test_results_do_not_depend_on_partitioning(spark, small_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_written_fact_prunes_rating_year_partitions(spark, small_root):
+    from pyspark.sql import functions as F
+    from reelstat.plans import jobs
+    run = jobs.run_core_transform(spark, small_root)
+    fact = spark.read.parquet(run.path("fact_ratings"))
+    one_year = fact.where(F.col("rating_year") == 2001)
+    text = plan_text(one_year)
+    assert "PartitionFilters: [isnotnull(rating_year" in text and "(rating_year#" in text
+    expected = core.fact_ratings(spark, small_root).where(F.col("rating_year") == 2001).count()
+    assert one_year.count() == expected
