@@ -60,3 +60,35 @@ def test_keep_top_groups_keeps_ties(spark):
     df = spark.createDataFrame(rows, "k string, v long")
     kept = keep_top_groups(df, "k", F.count(F.lit(1)), 1)
     assert sorted(r.k for r in kept.collect()) == ["a", "a", "b", "b"]
+
+
+def test_jdbc_publish_loads_everything_before_one_swap(spark, monkeypatch):
+    from reelstat.sinks import jdbc
+    calls = []
+    monkeypatch.setattr(jdbc, "load_staging", lambda df, url, name, properties=None: calls.append(("load", name)))
+
+    def fake_swap(spark, url, names, statements_after=None, properties=None, statements_before=None,
+                  rename_sql=jdbc.RENAME_SQL):
+        calls.append(("swap", tuple(names), tuple(statements_before), tuple(statements_after)))
+
+    monkeypatch.setattr(jdbc, "swap_in", fake_swap)
+    df = spark.range(1)
+    jdbc.publish_tables({"a": df, "b": df}, "jdbc:example", views={"v": "SELECT 1"})
+    assert calls == [("load", "a"), ("load", "b"),
+                     ("swap", ("a", "b"), ("DROP VIEW IF EXISTS v",), ("CREATE VIEW v AS SELECT 1",))]
+
+
+def test_jdbc_publish_swaps_nothing_when_a_load_fails(spark, monkeypatch):
+    from reelstat.sinks import jdbc
+    swapped = []
+
+    def failing_load(df, url, name, properties=None):
+        if name == "b":
+            raise RuntimeError("load failed")
+
+    monkeypatch.setattr(jdbc, "load_staging", failing_load)
+    monkeypatch.setattr(jdbc, "swap_in", lambda *a, **k: swapped.append(True))
+    import pytest
+    with pytest.raises(RuntimeError):
+        jdbc.publish_tables({"a": spark.range(1), "b": spark.range(1)}, "jdbc:example")
+    assert swapped == []
