@@ -66,19 +66,31 @@ class _TreeBuilder(HTMLParser):
 
 
 def _iter(node, tag):
-    for child in node.children:
+    """Descendant elements named ``tag`` in document order (iterative, so deep pages cannot overflow)."""
+    stack = [iter(node.children)]
+    while stack:
+        child = next(stack[-1], None)
+        if child is None:
+            stack.pop()
+            continue
         if isinstance(child, _Node):
             if child.tag == tag:
                 yield child
-            yield from _iter(child, tag)
+            stack.append(iter(child.children))
 
 
 def _texts(node):
-    for child in node.children:
+    """Descendant text nodes in document order, skipping script and style contents."""
+    stack = [iter(node.children)]
+    while stack:
+        child = next(stack[-1], None)
+        if child is None:
+            stack.pop()
+            continue
         if isinstance(child, str):
             yield child
         elif child.tag not in ("script", "style"):
-            yield from _texts(child)
+            stack.append(iter(child.children))
 
 
 def node_text(node) -> str:

@@ -178,3 +178,10 @@ def test_sidecar_token_after_leading_space(spark):
                                    ("b.zip", bytearray(b"x"))], "file_name string, content binary")
     rows = {r.archive: (r.expected, r.passed) for r in archives.verify_checksums(files).collect()}
     assert rows == {"a.zip": (hashlib.md5(data).hexdigest(), True), "b.zip": (None, False)}
+
+
+def test_deeply_nested_junk_page_does_not_fail():
+    # A made-up junk page: thousands of unclosed tags before the target table.
+    page = "<div>" * 5000 + PAGE
+    found, rows = html_tables.target_rows(page)
+    assert found and rows[1][2] == "Silent Theory ‡"
