@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -40,7 +41,13 @@ def decode_mixed(data: bytes) -> str:
 
 
 def csv_records(text: str):
-    """CSV records: comma separator, double-quote quoting, line breaks allowed inside quotes."""
+    """CSV records: comma separator, double-quote quoting, line breaks allowed inside quotes.
+
+    The field size limit is lifted: in a damaged file an unbalanced quote can
+    make one very long field, which should surface in the file's checks
+    rather than stop the task.
+    """
+    csv.field_size_limit(sys.maxsize)
     return csv.reader(io.StringIO(text, newline=""))
 
 

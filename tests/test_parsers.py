@@ -185,3 +185,11 @@ def test_deeply_nested_junk_page_does_not_fail():
     page = "<div>" * 5000 + PAGE
     found, rows = html_tables.target_rows(page)
     assert found and rows[1][2] == "Silent Theory ‡"
+
+
+def test_unbalanced_quote_makes_one_long_record(spark):
+    # A made-up damaged award file: an opening quote that never closes, followed by a long tail.
+    data = b"id,year,category,film,nominee,won\n1,1999,A,\"Open" + b"x" * 300000 + b"\n2,1999,B,F,N,0\n"
+    files = spark.createDataFrame([(9, bytearray(data))], "file_id long, content binary")
+    records = award_files.award_file_records(award_files.decode_award_files(files)).collect()
+    assert len(records) == 1 and len(records[0].film) > 300000
