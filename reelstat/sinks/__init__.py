@@ -1,0 +1 @@
+"""Writers: Parquet tables, bulk-load CSV, single-file exports, reports, versioned publishing, JDBC."""
