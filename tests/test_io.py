@@ -92,3 +92,12 @@ def test_jdbc_publish_swaps_nothing_when_a_load_fails(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         jdbc.publish_tables({"a": spark.range(1), "b": spark.range(1)}, "jdbc:example")
     assert swapped == []
+
+
+def test_command_line_lists_and_runs_queries(spark, small_root, tmp_path):
+    from reelstat.__main__ import available, main
+    names = available()
+    assert {"core_transform_job", "kpi_cards", "stream_rating_fact", "genre_metrics"} <= set(names)
+    out = str(tmp_path / "genres")
+    main(["genre_ranking", "--root", small_root, "--out", out])
+    assert spark.read.parquet(out).count() > 0
