@@ -1,5 +1,6 @@
 import pytest
 
+from reelstat.operators import measures
 from reelstat.plans import dashboard
 from tests.compare import assert_same_rows, data_root, duck
 
@@ -24,3 +25,36 @@ CASES = [
 def test_dashboard_matches_sql(spark, scale, query, sql):
     root = data_root(scale)
     assert_same_rows(query(spark, root), duck(root), sql)
+
+
+BOUNDED = [
+    (lambda f: measures.genre_ranking(f.genres_view, 1990, 2009),
+     """SELECT genre, CAST(sum(rating_count) AS BIGINT) AS genre_rating_count,
+               sum(movielens_average_rating * rating_count) / nullif(sum(rating_count), 0) AS genre_mean
+        FROM genres_view WHERE release_year BETWEEN 1990 AND 2009 GROUP BY genre"""),
+    (lambda f: measures.year_trend(f.release_years, 1990, 2009),
+     """SELECT release_year, movielens_rating_count AS year_rating_count,
+               CASE WHEN movielens_rating_count >= 1000 THEN 2 * movielens_average_rating END AS year_mean_on_ten,
+               CASE WHEN imdb_vote_count >= 1000 THEN imdb_weighted_average_rating END AS year_imdb_mean
+        FROM release_year_summary WHERE release_year BETWEEN 1990 AND 2009"""),
+    (lambda f: measures.movie_means(f.movies_view, 1990, 2009),
+     """SELECT count(*) AS movie_count, CAST(coalesce(sum(movielens_rating_count), 0) AS BIGINT) AS movie_ratings,
+               CAST(coalesce(sum(imdb_vote_count), 0) AS BIGINT) AS movie_votes,
+               avg(movielens_average_rating) AS mean_movielens_rating, avg(imdb_average_rating) AS mean_imdb_rating
+        FROM movies_view WHERE release_year BETWEEN 1990 AND 2009"""),
+    (lambda f: measures.scale_comparison(f.movies_view, 1990, 2009,
+                                                                                          min_ratings=100),
+     """SELECT title, count(*) AS movie_count, avg(movielens_average_rating) AS mean_movielens_rating,
+               avg(imdb_average_rating) AS mean_imdb_rating,
+               CAST(sum(movielens_rating_count) AS BIGINT) AS movielens_rating_count,
+               CAST(sum(imdb_vote_count) AS BIGINT) AS imdb_vote_count
+        FROM movies_view WHERE movielens_rating_count >= 100 AND imdb_vote_count >= 1000
+          AND release_year BETWEEN 1990 AND 2009 GROUP BY title"""),
+]
+
+
+@pytest.mark.parametrize("case", range(len(BOUNDED)))
+def test_year_bounded_measures(spark, small_root, case):
+    from reelstat.plans.core import CORE_CTES, CoreFrames
+    build, sql = BOUNDED[case]
+    assert_same_rows(build(CoreFrames(spark, small_root)), duck(small_root), CORE_CTES + sql)
