@@ -208,13 +208,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept, text_key`` for each row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept, text_key, root`` for each row of ``docs``.
 
     Documents are linked when their shingle sets are at least 85% similar
     (size of the intersection over size of the union).  ``component_id`` is
     the smallest id that links lead to; ``kept`` marks the document of that id.
     Null, empty and wordless texts have no shingles and stand alone.  Texts
     with equal shingle sets always share a component, so repeated rows do too.
+    ``root`` names the component even where no document has an id.
     Only ``doc_id`` and ``text`` are read.
     """
     signed = materialize(sign_documents(docs), "signatures")
@@ -226,8 +227,36 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     roots = connected_components(confirmed_links(pairs, nodes, docs))
     rooted = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_doc")
     smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    members = rooted.join(smallest, "root").select("node", "component_id")
+    members = rooted.join(smallest, "root").select("node", "component_id", "root")
     component = F.coalesce("component_id", "doc_id")
     return signed.join(members, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"), "text_key")
+        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"), "text_key", "root")
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that of the smallest id; columns stay as they are.
+
+    Rows without shingles are all kept.  Where an id and its text are repeated,
+    one of the equal rows stays.
+    """
+    members = materialize(near_duplicate_groups(docs).where("root is not null"), "group_members")
+    first = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first"))
+    rows = members.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("copies")).join(first, "root")
+    rows = materialize(rows.select(
+        F.col("doc_id").alias("member_id"), "text_key", "copies",
+        F.expr("doc_id <=> first.doc_id and text_key = first.text_key").alias("stays")), "group_rows")
+
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+
+    def same(keys: DataFrame) -> Column:
+        row = packed["row"]
+        return (F.xxhash64(row["text"]) == keys["text_key"]) & row["doc_id"].cast("long").eqNullSafe(keys["member_id"])
+
+    dropped, repeated = rows.where("not stays"), rows.where("stays and copies > 1")
+    kept = packed.join(dropped, same(dropped), "left_anti")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    single = kept.join(repeated, same(repeated), "left_anti")
+    again = packed.join(repeated, same(repeated)).groupBy("member_id", "text_key").agg(F.first("row").alias("row"))
+    return single.union(again.select("row")).select("row.*")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import decontamination, mixing, near_duplicates, sharding
+from reelstat.llm import decontamination, language, mixing, near_duplicates, sharding
 from reelstat.sources.tables import read_table
 
 
@@ -34,3 +34,17 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose 5-word shingles are at least 85% the same."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _fold(folds: int) -> Column:
+    """A stable fold of each document, from the checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    model = language.fit_languages(docs.where(_fold(4) != 2))
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    return language.predict_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
