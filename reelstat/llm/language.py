@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.llm import sampling
 from reelstat.session import materialize
 
 UNKNOWN = "und"
@@ -108,10 +109,7 @@ def fit_languages(rows: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """
     rows = rows.select("text", "lang").where("text is not null and lang is not null")
     idf = _document_frequencies(rows)
-    counts = materialize(rows.groupBy("lang").agg(F.count("*").alias("rows")), "language_counts")
-    ticket = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    drawn = materialize(rows.join(counts, "lang").where(ticket * F.col("rows") < sample).select("lang", "text"),
-                        "language_sample")
+    drawn = materialize(sampling.per_class(rows, "lang", F.col("text"), sample).select("lang", "text"), "language_sample")
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         texts = sorted(group["text"])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import decontamination, language, mixing, near_duplicates, sharding
+from reelstat.llm import (
+    decontamination, language, mixing, near_duplicates, quality, sharding, token_files, toxicity, vector_search,
+)
 from reelstat.sources.tables import read_table
 
 
@@ -48,3 +52,31 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     return language.predict_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document, learnt from four fifths of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(_fold(5) != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted", "evidence")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document, learnt from four fifths of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = quality.fit_quality(docs.where(_fold(5) != 0), labels.where(_fold(5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "content_score", "metadata_score",
+        "score", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return vector_search.nearest_vectors(read_table(spark, root, "embeddings"), every=20)
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files with the tokenizer in ``TOKENIZER_DIR`` and describe what is read back."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.tokens_on_disk(read_table(spark, root, "documents"), vocabulary, end_id=2)
