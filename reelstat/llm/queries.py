@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm import (
     decontamination, language, mixing, near_duplicates, quality, sharding, token_files, toxicity, vector_search,
+    web_archives,
 )
 from reelstat.sources.tables import read_table
 
@@ -80,3 +81,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files with the tokenizer in ``TOKENIZER_DIR`` and describe what is read back."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_files.tokens_on_disk(read_table(spark, root, "documents"), vocabulary, end_id=2)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and describe the records read back from them."""
+    return web_archives.archived_pages(read_table(spark, root, "pages"))
