@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from reelstat.session import materialize
+
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -14,16 +16,20 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     An unpartitioned ``row_number()`` window moves every row into one task.
     Instead the rows are range-partitioned on the sort keys and sorted inside
     each partition; each row's index inside its partition comes from
-    ``monotonically_increasing_id``, and a running sum over the per-partition
-    counts (one small row per partition, a proven bound that is safe to
-    broadcast) gives each partition's offset.  Equal keys may be split over
-    partitions, so one very frequent key does not make a hot task.
+    ``monotonically_increasing_id``.  The indexed rows are written once: the
+    per-partition counts and the positions must come from one and the same
+    partitioning, and a range partitioning that is computed again may draw
+    other boundaries.  A running sum over the counts (one small row per
+    partition, a proven bound that is safe to broadcast) gives each
+    partition's offset.  Equal keys may be split over partitions, so one very
+    frequent key does not make a hot task.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = (ranged.withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_rid", 33))
               .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))))
+    tagged = materialize(tagged, "ordered_rows")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

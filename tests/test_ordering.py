@@ -16,6 +16,14 @@ def test_global_position_with_hot_key(spark):
     assert [(r.key, r.id) for r in got] == expected
 
 
+def test_every_row_gets_one_position_at_larger_size(spark):
+    # Made-up film-years with long texts besides the sort key, as the award ranking has them.
+    rows = spark.range(120_000).selectExpr("id % 7 AS wins", "concat('film ', hash(id)) AS title", "id", "repeat('x', 40) AS note")
+    ranked = with_global_position(rows, [F.col("wins").desc(), F.col("title").asc(), F.col("id").asc()])
+    low, high, distinct = ranked.agg(F.min("position"), F.max("position"), F.countDistinct("position")).first()
+    assert (low, high, distinct) == (1, 120_000, 120_000)
+
+
 def test_top_k_matches_sorted(spark):
     rows = [(i % 13, i) for i in range(200)]
     df = spark.createDataFrame(rows, "a long, b long").repartition(4)
