@@ -11,7 +11,6 @@ from pyspark.sql import Column, functions as F
 ColumnOrName = Column | str
 
 # Pattern values that the catalog and the landed pages rely on.
-TITLE_YEAR_PATTERN = r"\((\d{4})\)\s*\z"   # a final "(YYYY)", optional trailing white space
 KEY_YEAR_SUFFIX = r" \([0-9]{4}\)\z"       # a final " (YYYY)" that ends the title exactly
 NOT_KEY_CHARS = r"[^a-z0-9]+"              # everything a title key drops
 IMDB_ID_PATTERN = r"\Att[0-9]{7,9}\z"      # title-catalog id: tt + 7 to 9 digits
@@ -24,11 +23,10 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def imdb_key(imdb_id: ColumnOrName) -> Column:
-    """'tt' plus the id left-padded with zeros to 7 characters; longer ids are never cut."""
-    c = _col(imdb_id)
-    padded = F.when(F.length(c) < 7, F.lpad(c, 7, "0")).otherwise(c)
-    return F.when(c.isNotNull(), F.concat(F.lit("tt"), padded))
-
+    """Key of a catalog number in the title catalog: 'tt' and at least seven digits, with leading zeros."""
+    number = _col(imdb_id)
+    zeros = F.repeat(F.lit("0"), F.greatest(F.lit(7) - F.length(number), F.lit(0)))
+    return F.concat(F.lit("tt"), zeros, number)
 
 
 def whole_int(text: ColumnOrName) -> Column:
@@ -48,9 +46,9 @@ def to_flag(text: ColumnOrName) -> Column:
 
 
 def title_year(title: ColumnOrName) -> Column:
-    """Year of a final '(YYYY)' in a catalog title, else NULL."""
-    year = F.regexp_extract(_col(title), TITLE_YEAR_PATTERN, 1)
-    return F.when(year != "", year.try_cast("int"))
+    """The four digits in brackets that end a title (white space after them aside), else NULL."""
+    ending = F.right(F.regexp_replace(_col(title), r"\s+\z", ""), F.lit(6))
+    return F.when(ending.rlike(r"\A\([0-9]{4}\)\z"), F.substring(ending, 2, 4).try_cast("int"))
 
 
 def resolve_year(catalog_year: ColumnOrName, title: ColumnOrName) -> Column:
@@ -145,9 +143,9 @@ def checksum(content: ColumnOrName, algorithm: str = "sha256") -> Column:
     raise ValueError(f"unsupported digest {algorithm!r}")
 
 
-# One CSV field after the start of the line or a comma: a double-quoted field
-# (quotes inside doubled) or a run of characters without commas.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a double-quoted field (quotes inside doubled) or
+# a run of characters without commas.  Possessive, so long fields need no stack.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def csv_fields(line: ColumnOrName, null_text: str | None = "\\N") -> Column:
@@ -161,7 +159,7 @@ def csv_fields(line: ColumnOrName, null_text: str | None = "\\N") -> Column:
     """
     text = _col(line)
     raw = F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1))
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD_PATTERN), 1))
 
     def unquote(field: Column) -> Column:
         quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)

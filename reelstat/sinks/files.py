@@ -36,6 +36,7 @@ BULK_CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
+    "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 

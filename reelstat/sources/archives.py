@@ -34,11 +34,15 @@ def archive_rows(files: DataFrame) -> DataFrame:
 
 
 def verify_checksums(files: DataFrame) -> DataFrame:
-    """Each archive's MD5 against the first token of its '.md5' sidecar (case-insensitive)."""
+    """Each archive's MD5 against the first token of its '.md5' sidecar (case-insensitive).
+
+    The digest is plain ASCII; the file name after it may hold any bytes, so
+    the sidecar is decoded byte by byte.
+    """
     archives = archive_rows(files).select(F.col("file_name").alias("archive"), checksum("content", "md5").alias("actual"))
     sidecars = files.where(F.col("file_name").endswith(".zip.md5")).select(
         F.expr("substring(file_name, 1, length(file_name) - 4)").alias("archive"),
-        F.lower(F.nullif(F.regexp_extract(F.decode("content", "US-ASCII"), r"^\s*(\S+)", 1), F.lit(""))).alias("expected"))
+        F.lower(F.nullif(F.regexp_extract(F.decode("content", "ISO-8859-1"), r"^\s*(\S+)", 1), F.lit(""))).alias("expected"))
     joined = archives.join(sidecars, "archive", "left")
     return joined.select("archive", "expected", "actual",
                          F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)).alias("passed"))

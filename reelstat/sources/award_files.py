@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -48,7 +49,14 @@ def csv_records(text: str):
     rather than stop the task.
     """
     csv.field_size_limit(sys.maxsize)
-    return csv.reader(io.StringIO(text, newline=""))
+    # The reader would end a record at a lone carriage return; only line feeds end one here.
+    lone = re.compile("\r(?!\n)")
+    if not lone.search(text):
+        yield from csv.reader(io.StringIO(text, newline=""))
+        return
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    for record in csv.reader(io.StringIO(lone.sub(stand_in, text), newline="")):
+        yield [field.replace(stand_in, "\r") for field in record]
 
 
 RECORDS_SCHEMA = T.StructType([

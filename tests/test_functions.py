@@ -110,6 +110,8 @@ def test_safe_ratio_and_percent(spark):
 
 @pytest.mark.parametrize("line,fields", [
     ("1,,x", ["1", "", "x"]), ('2,"",y', ["2", "", "y"]), ('3,\\N,"a ""b"", c"', ["3", None, 'a "b", c']),
-    ("4, sp ,z", ["4", " sp ", "z"]), ("5", ["5"]), ("", []), ("7,", ["7", ""])])
+    ("4, sp ,z", ["4", " sp ", "z"]), ("5", ["5"]), ("", []), ("7,", ["7", ""]),
+    (",2,3.5,999", ["", "2", "3.5", "999"]), (f'8,"{"long, " * 20000}",z', ["8", "long, " * 20000, "z"])],
+    ids=range(9))
 def test_csv_fields(spark, line, fields):
     assert one(spark, fx.csv_fields("x"), line) == fields

@@ -193,3 +193,21 @@ def test_unbalanced_quote_makes_one_long_record(spark):
     files = spark.createDataFrame([(9, bytearray(data))], "file_id long, content binary")
     records = award_files.award_file_records(award_files.decode_award_files(files)).collect()
     assert len(records) == 1 and len(records[0].film) > 300000
+
+
+def test_lone_carriage_return_stays_inside_a_record():
+    # Award text made up for the test.
+    from reelstat.sources.award_files import csv_records
+    text = "id,film\r\n1,Red\rHarbor\n2,\"Twin\r\n, again\"\n"
+    assert list(csv_records(text)) == [["id", "film"], ["1", "Red\rHarbor"], ["2", "Twin\r\n, again"]]
+
+
+def test_sidecar_may_name_its_archive_in_any_bytes(spark):
+    # An archive and its sidecar made up for the test; the name holds a byte beyond ASCII.
+    import hashlib
+
+    from reelstat.sources.archives import verify_checksums
+    digest = hashlib.md5(b"content").hexdigest().upper()
+    files = spark.createDataFrame([("a.zip", b"content"), ("a.zip.md5", digest.encode() + b"  caf\xc3\xa9.zip")],
+                                  "file_name string, content binary")
+    assert [r.passed for r in verify_checksums(files).collect()] == [True]
