@@ -30,17 +30,23 @@ def title_candidates(metrics: DataFrame) -> DataFrame:
                          *[f"k.{c}" for c in RATING_COLUMNS])
 
 
-def unique_candidates(candidates: DataFrame) -> DataFrame:
-    """Candidates whose (key, year) belongs to exactly one movie: the only ones that may match."""
-    return candidates.where(F.col("match_count") == 1).where(F.col("release_year").isNotNull())
+def unique_movies(metrics: DataFrame) -> DataFrame:
+    """Movies that alone hold their title key and release year: the only ones that may match.
+
+    One aggregation finds them; a group of one row has that row as its minimum.
+    """
+    row = F.struct("movie_id", "title", *RATING_COLUMNS)
+    groups = metrics.where(F.col("release_year").isNotNull()).groupBy(
+        title_key("title").alias("title_key"), "release_year").agg(F.count(F.lit(1)).alias("movies"), F.min(row).alias("row"))
+    return groups.where("movies = 1").select("title_key", "release_year", "row.*")
 
 
-def box_office_matches(web_rows: DataFrame, candidates: DataFrame) -> DataFrame:
+def box_office_matches(web_rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Each top-grossing row with the one catalog movie of equal key and year, else NULLs."""
     web = web_rows.select(
         "page_id", "rank", F.col("title").alias("web_title"), "release_year", "worldwide_gross_usd",
         "source_url", "snapshot_at_utc", key_text("title").alias("_key"))
-    movie = unique_candidates(candidates).select(
+    movie = movies.select(
         F.col("title_key").alias("_key"), F.col("release_year").alias("_year"), "movie_id",
         F.col("title").alias("movielens_title"), *RATING_COLUMNS)
     joined = web.join(movie, (web["_key"] == movie["_key"]) & (web["release_year"] == movie["_year"]), "left")
@@ -59,7 +65,7 @@ def award_tallies(awards: DataFrame) -> DataFrame:
             .withColumn("title_key", key_text("film_title")))
 
 
-def oscars_movies(tallies: DataFrame, candidates: DataFrame, from_year: int = AWARD_MATCH_FROM,
+def oscars_movies(tallies: DataFrame, movies: DataFrame, from_year: int = AWARD_MATCH_FROM,
                   lag: int = AWARD_RELEASE_LAG) -> DataFrame:
     """Each award film-year with the unique movie released ``lag`` years earlier.
 
@@ -67,7 +73,7 @@ def oscars_movies(tallies: DataFrame, candidates: DataFrame, from_year: int = AW
     as unmatched rows instead of being filtered out.
     """
     t = tallies.alias("t")
-    m = unique_candidates(candidates).alias("m")
+    m = movies.alias("m")
     cond = ((F.col("t.ceremony_year") >= F.lit(from_year))
             & (F.col("m.release_year") == F.col("t.ceremony_year") - F.lit(lag))
             & (F.col("m.title_key") == F.col("t.title_key")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import measures, ranking, views
 from reelstat.plans.core import CoreFrames
-from reelstat.plans.enrichment import LOOKUP_CTES, MATCHING_CTES, EnrichmentFrames
+from reelstat.plans.enrichment import LOOKUP_CTES, EnrichmentFrames
 
 YEAR_SLICE = (1990, 2009)  # the dashboard's example year range
 
@@ -131,10 +131,14 @@ SELECT count(*) AS movie_count, CAST(coalesce(sum(movielens_rating_count), 0) AS
        avg(movielens_average_rating) AS mean_movielens_rating, avg(imdb_average_rating) AS mean_imdb_rating
 FROM movies_view"""
 YEAR_TREND_SQL = LOOKUP_CTES + """
-SELECT release_year, movielens_rating_count AS year_rating_count,
-       CASE WHEN movielens_rating_count >= 1000 THEN 2 * movielens_average_rating END AS year_mean_on_ten,
-       CASE WHEN imdb_vote_count >= 1000 THEN imdb_weighted_average_rating END AS year_imdb_mean
-FROM release_year_summary"""
+SELECT release_year, ratings AS year_rating_count,
+       CASE WHEN ratings >= 1000 THEN 2 * stars / ratings END AS year_mean_on_ten,
+       CASE WHEN votes >= 1000 THEN points / votes END AS year_imdb_mean
+FROM (SELECT release_year, CAST(coalesce(sum(movielens_rating_count), 0) AS BIGINT) AS ratings,
+             sum(movielens_rating_count * movielens_average_rating) AS stars,
+             sum(imdb_vote_count) AS votes, sum(imdb_vote_count * imdb_average_rating) AS points
+      FROM movies_view GROUP BY release_year)
+WHERE release_year IS NOT NULL"""
 GENRE_RANKING_SQL = LOOKUP_CTES + """
 SELECT genre, CAST(sum(rating_count) AS BIGINT) AS genre_rating_count,
        sum(movielens_average_rating * rating_count) / nullif(sum(rating_count), 0) AS genre_mean
@@ -162,8 +166,6 @@ SELECT CAST(row_number() OVER (ORDER BY movielens_average_rating DESC, movie_id)
        imdb_average_rating
 FROM movies_view WHERE movielens_rating_count >= 1000 AND imdb_vote_count >= 1000
 ORDER BY position LIMIT 10"""
-LATEST_YEARS_SQL = LOOKUP_CTES + """
-SELECT * FROM release_year_summary ORDER BY release_year DESC LIMIT 10"""
 BUSIEST_GENRE_YEARS_SQL = LOOKUP_CTES + """
 SELECT CAST(row_number() OVER (ORDER BY rating_count DESC, genre, release_year NULLS LAST) AS INTEGER) AS position,
        genre, release_year, rating_count, movielens_average_rating
@@ -174,44 +176,44 @@ SELECT country, movie_count, country_rank FROM (
     FROM (SELECT country, count(DISTINCT movie_id) AS movie_count FROM wikidata_countries GROUP BY country))
 WHERE country_rank <= 15"""
 
-# Equivalent SQL (DuckDB) for the measures over the matched views; they need
-# the parsed tables named in ``MATCHING_CTES``.
-GROSS_VS_RATING_SQL = MATCHING_CTES + """
+# Equivalent SQL (DuckDB) for the measures over the matched views; they read
+# these views (``box_office``, ``oscars_movies``, ``catalog_overview``) as tables.
+GROSS_VS_RATING_SQL = LOOKUP_CTES + """
 SELECT web_title, CAST(sum(worldwide_gross_usd) AS BIGINT) AS total_gross,
        avg(movielens_average_rating) AS mean_movielens_rating, avg(imdb_average_rating) AS mean_imdb_rating
 FROM box_office GROUP BY web_title"""
-BOX_OFFICE_MEASURES_SQL = MATCHING_CTES + """
+BOX_OFFICE_MEASURES_SQL = LOOKUP_CTES + """
 SELECT CAST(coalesce(sum(worldwide_gross_usd), 0) AS BIGINT) AS total_gross,
        avg(movielens_average_rating) AS mean_movielens_rating, avg(imdb_average_rating) AS mean_imdb_rating,
        count(movie_id) AS matched_rows, max(snapshot_at_utc) AS latest_snapshot, count(*) AS all_rows
 FROM box_office"""
-AWARD_MEASURES_SQL = MATCHING_CTES + """
+AWARD_MEASURES_SQL = LOOKUP_CTES + """
 SELECT CAST(coalesce(sum(win_count), 0) AS BIGINT) AS total_wins,
        CAST(coalesce(sum(nomination_count), 0) AS BIGINT) AS total_nominations,
        avg(imdb_average_rating) AS mean_imdb_rating, max(snapshot_at_utc) AS latest_snapshot
 FROM oscars_movies"""
-NOMINATIONS_VS_RATING_SQL = MATCHING_CTES + """
+NOMINATIONS_VS_RATING_SQL = LOOKUP_CTES + """
 SELECT film_title, CAST(sum(nomination_count) AS BIGINT) AS nominations, CAST(sum(win_count) AS BIGINT) AS wins,
        avg(imdb_average_rating) AS mean_imdb_rating
 FROM oscars_movies GROUP BY film_title"""
-AWARD_COHORTS_SQL = MATCHING_CTES + """
+AWARD_COHORTS_SQL = LOOKUP_CTES + """
 SELECT (SELECT avg(imdb_average_rating) FROM oscars_movies WHERE imdb_vote_count >= 1000 AND win_count > 0)
            AS winner_mean,
        (SELECT avg(imdb_average_rating) FROM oscars_movies WHERE imdb_vote_count >= 1000 AND win_count = 0)
            AS nominee_mean,
        (SELECT avg(imdb_average_rating) FROM never_nominated
          WHERE imdb_vote_count >= 1000 AND release_year BETWEEN 1979 AND 2023) AS never_nominated_mean"""
-TOP_GROSSING_SQL = MATCHING_CTES + "SELECT * FROM box_office WHERE rank <= 10"
-RECENT_AWARD_FILMS_SQL = MATCHING_CTES + """
+TOP_GROSSING_SQL = LOOKUP_CTES + "SELECT * FROM box_office WHERE rank <= 10"
+RECENT_AWARD_FILMS_SQL = LOOKUP_CTES + """
 SELECT CAST(row_number() OVER (ORDER BY ceremony_year DESC, win_count DESC, film_title) AS INTEGER) AS position,
        ceremony_year, film_title, nomination_count, win_count, movie_id, movielens_rating_count,
        movielens_average_rating
 FROM oscars_movies WHERE movie_id IS NOT NULL ORDER BY position LIMIT 20"""
-MOST_AWARDED_SQL = MATCHING_CTES + """
+MOST_AWARDED_SQL = LOOKUP_CTES + """
 SELECT row_number() OVER (ORDER BY win_count DESC, ceremony_year, film_title) AS position,
        ceremony_year, film_title, win_count, nomination_count, movie_id, imdb_average_rating
 FROM oscars_movies"""
-KPI_CARDS_SQL = MATCHING_CTES + """
+KPI_CARDS_SQL = LOOKUP_CTES + """
 SELECT (SELECT movie_count FROM catalog_overview) AS total_movies,
        (SELECT rated_movie_count FROM catalog_overview) AS total_rated_movies,
        (SELECT movielens_rating_count FROM catalog_overview) AS total_ratings,

@@ -14,7 +14,6 @@ CASES = [
     (dashboard.country_table, dashboard.COUNTRY_TABLE_SQL),
     (dashboard.lookup_coverage, dashboard.LOOKUP_COVERAGE_SQL),
     (dashboard.top_movies, dashboard.TOP_MOVIES_SQL),
-    (dashboard.latest_years, dashboard.LATEST_YEARS_SQL),
     (dashboard.busiest_genre_years, dashboard.BUSIEST_GENRE_YEARS_SQL),
     (dashboard.top_countries, dashboard.TOP_COUNTRIES_SQL),
 ]

@@ -1,21 +1,17 @@
-"""Matched views and their measures against DuckDB over the same parsed rows.
+"""Measures over the matched views against DuckDB, and the matching itself on made-up rows.
 
-The accepted page rows and nominations come from the Spark parsers (tested
-in test_parsers); the matching and measures are then stated in SQL.
+For the measures, DuckDB reads the matched views as Spark computed them; their
+rows are worked out by hand here and in test_golden.
 """
 
 import pytest
 
-from reelstat.plans import dashboard, enrichment
+from reelstat.operators import matching, views
+from reelstat.plans import dashboard
 from reelstat.plans.enrichment import EnrichmentFrames
 from tests.compare import assert_same_rows, data_root, duck
 
 CASES = [
-    (enrichment.box_office_matches, enrichment.BOX_OFFICE_MATCHES_SQL),
-    (enrichment.award_tallies, enrichment.AWARD_TALLIES_SQL),
-    (enrichment.oscars_movies, enrichment.OSCARS_MOVIES_SQL),
-    (enrichment.award_details, enrichment.AWARD_DETAILS_SQL),
-    (enrichment.never_nominated, enrichment.NEVER_NOMINATED_SQL),
     (dashboard.gross_vs_rating, dashboard.GROSS_VS_RATING_SQL),
     (dashboard.box_office_measures, dashboard.BOX_OFFICE_MEASURES_SQL),
     (dashboard.award_measures, dashboard.AWARD_MEASURES_SQL),
@@ -35,9 +31,11 @@ def parsed_duck(spark, scale):
         root = data_root(scale)
         con = duck(root)
         f = EnrichmentFrames(spark, root)
-        for name, df in (("top_grossing_films", f.top_grossing_films), ("oscars_awards", f.awards)):
+        for name, df in (("box_office", f.box_office), ("oscars_movies", f.oscars_movies),
+                         ("never_nominated", f.never_nominated),
+                         ("catalog_overview", views.catalog_overview(f.metrics))):
             pdf = df.toPandas()
-            for c in ("snapshot_at_utc",):
+            for c in {"snapshot_at_utc"} & set(pdf.columns):
                 pdf[c] = pdf[c].dt.tz_localize(None) if getattr(pdf[c].dt, "tz", None) is not None else pdf[c]
             con.register(f"_{name}", pdf)
             con.execute(f"CREATE TABLE {name} AS SELECT * FROM _{name}")
@@ -58,3 +56,15 @@ def test_matches_exist_and_unmatched_rows_stay(spark, small_root):
     assert box.count() == f.top_grossing_films.count()
     assert box.where("movie_id IS NOT NULL").count() > 0
     assert f.award_details.count() == f.awards.count()
+
+
+def test_only_movies_alone_with_key_and_year_match(spark):
+    # Movies made up for the test: two share a key and a year, one has no year.
+    metrics = spark.createDataFrame(
+        [(1, "Red Harbor (1995)", 1995), (2, "Twin (2001)", 2001), (3, "Twin! (2001)", 2001), (4, "Twin (2004)", 2004),
+         (5, "Lost", None), (6, None, 1990)], "movie_id long, title string, release_year int"
+    ).selectExpr("*", *[f"CAST(movie_id AS DOUBLE) AS {c}" for c in matching.RATING_COLUMNS])
+    unique = {(r.title_key, r.release_year, r.movie_id) for r in matching.unique_movies(metrics).collect()}
+    assert unique == {("redharbor", 1995, 1), ("twin", 2004, 4), (None, 1990, 6)}
+    shared = {r.movie_id: (r.title_key, r.match_count) for r in matching.title_candidates(metrics).collect()}
+    assert shared == {1: ("redharbor", 1), 2: ("twin", 2), 3: ("twin", 2), 4: ("twin", 1), 5: ("lost", 1), 6: (None, 1)}
