@@ -14,6 +14,8 @@ from reelstat.plans import checks, core, dashboard, enrichment, jobs
 from reelstat.session import build_session
 from reelstat.streaming import ratings as streaming
 
+#: Queries whose rows decide whether a run was good: the command fails after writing them.
+GATES = {"core_quality_gate": "not passed", "reconcile_published": "not passed", "full_refresh_job": "status = 'failed'"}
 MODULES = (core, enrichment, dashboard, checks, jobs, streaming)
 
 
@@ -43,6 +45,11 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(50, truncate=False)
+    if args.query in GATES:
+        rows = spark.read.parquet(args.out) if args.out else result
+        failed = rows.where(GATES[args.query]).count()
+        if failed:
+            raise SystemExit(f"{args.query}: {failed} check(s) failed")
 
 
 if __name__ == "__main__":

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelstat.operators import quality, views
 from reelstat.plans.enrichment import LOOKUP_CTES, EnrichmentFrames
+from reelstat.session import run_dir
+from reelstat.sinks.files import write_report
 from reelstat.sources import archives, award_files
 from reelstat.sources.snapshots import landed_snapshot_index as snapshot_index
 
@@ -48,13 +50,16 @@ def landed_snapshot_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrichment_report(spark: SparkSession, root: str) -> DataFrame:
-    """One row of enrichment volumes, coverage, matches and snapshot hashes."""
+    """One row of enrichment volumes, coverage, matches and snapshot hashes, saved as JSON and read back."""
     f = EnrichmentFrames(spark, root)
     coverage = quality.match_coverage(f.box_office, f.wikidata_movies, f.oscars_movies)
     i = f.inputs
     snaps = snapshot_index(i.gross_pages, i.lookup_responses, i.award_files, i.archive_files)
-    return quality.enrichment_report(f.top_grossing_films, f.api_films, f.awards, f.lookup_ids, coverage, snaps,
-                                     f.lookup_batch_size)
+    report = quality.enrichment_report(f.top_grossing_films, f.api_films, f.awards, f.lookup_ids, coverage, snaps,
+                                       f.lookup_batch_size)
+    path = run_dir(spark, "enrichment_report")
+    write_report(report, path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def missing_inputs(spark: SparkSession, root: str) -> DataFrame:

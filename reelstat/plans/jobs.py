@@ -1,23 +1,25 @@
 """Jobs that write tables: core transform, ingestion, publishing and exports.
 
-Each job writes into a new folder below the session's shared checkpoint
-folder (``spark.checkpoint.dir``), so reruns and lost executors never mix
-partial output with earlier output, and returns what it wrote, read back.
-Library code removes only scratch folders it created itself.
+A job's tables have a lasting place (see :func:`reelstat.session.output_dir`).
+Each run writes a new version there and then switches readers to it, so a
+rerun replaces what they see without mixing partial output with earlier
+output.  Earlier versions are never removed; intermediate files lie below the
+session's shared folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from reelstat.functions import csv_fields
 from reelstat.operators import catalog, quality, ratings, views
 from reelstat.operators.lookup import quarantined_bindings
 from reelstat.plans.checks import landed_snapshot_index as snapshot_index_query
 from reelstat.plans.enrichment import EnrichmentFrames
-from reelstat.session import run_dir
+from reelstat.session import materialize, output_dir, run_dir
 from reelstat.sinks import files, published
 from reelstat.sources import archives
 
@@ -51,37 +53,33 @@ class CoreRun:
 def run_core_transform(spark: SparkSession, root: str, out: str | None = None) -> CoreRun:
     """Clean ratings, build the dimension, write fact, dimension and both summaries.
 
-    The raw and valid rating counts are observed while the fact is written,
-    and the movie counts while the dimension is written, so the report needs
-    no extra scans.  Summaries are computed from the written fact and
-    dimension; per-movie (count, sum) partials serve both summaries.
+    The report counts what was written, so that repeated tasks count once.
+    The written fact is aggregated once: its per-movie partials are written
+    too and serve both summaries.
     """
     f = EnrichmentFrames(spark, root)
     run = CoreRun(out or run_dir(spark, "core"))
-    raw_obs, valid_obs, dim_obs = Observation("raw"), Observation("valid"), Observation("dim")
-    raw = f.raw_ratings.observe(raw_obs, F.count(F.lit(1)).alias("n"))
-    fact = ratings.fact_ratings(ratings.valid_ratings(raw)).observe(valid_obs, F.count(F.lit(1)).alias("n"))
     # Without a shuffle every input task would write one small file per rating
     # year.  The rebalance hint shuffles by year once and lets AQE cut each
     # year into partitions of the advisory size, so files come out evenly
     # sized however the input was split, and a busy year spreads over many tasks.
-    files.write_table(fact.hint("rebalance", "rating_year"), run.path("fact_ratings"), ["rating_year"])
-    dim = f.dim.observe(dim_obs, F.count(F.lit(1)).alias("n"), F.count("imdb_average_rating").alias("scored"))
-    files.write_table(dim, run.path("dim_movies"))
+    files.write_table(f.fact.hint("rebalance", "rating_year"), run.path("fact_ratings"), ["rating_year"])
+    files.write_table(f.dim, run.path("dim_movies"))
 
     fact_back = files.read_table_at(spark, run.path("fact_ratings"))
     dim_back = files.read_table_at(spark, run.path("dim_movies"))
-    partials = ratings.movie_partials(fact_back)
+    partials = materialize(ratings.movie_partials(fact_back), "movie_partials")
     metrics = catalog.movie_metrics(dim_back, ratings.rating_stats_from_partials(partials))
     files.write_table(metrics, run.path("movie_metrics"))
     genre = catalog.genre_metrics_from_partials(partials, catalog.movie_genres(dim_back))
     files.write_table(genre, run.path("genre_metrics"))
 
+    movies, scored = dim_back.agg(F.count(F.lit(1)), F.count("imdb_average_rating")).first()
     run.counts = {
-        "raw_rating_rows": int(raw_obs.get["n"]),
-        "valid_rating_rows": int(valid_obs.get["n"]),
-        "movie_rows": int(dim_obs.get["n"]),
-        "movies_with_imdb_rating": int(dim_obs.get["scored"]),
+        "raw_rating_rows": f.raw_ratings.count(),
+        "valid_rating_rows": fact_back.count(),
+        "movie_rows": movies,
+        "movies_with_imdb_rating": scored,
     }
     files.write_report(core_report(spark, run), run.path("quality_report"))
     return run
@@ -96,16 +94,18 @@ def core_report(spark: SparkSession, run: CoreRun) -> DataFrame:
 
 
 def core_transform_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run the core transform and return its quality report row."""
-    return core_report(spark, run_core_transform(spark, root))
+    """Run the core transform, switch readers to its tables, and return its quality report row."""
+    target, version = output_dir(spark, "core"), uuid.uuid4().hex
+    run = run_core_transform(spark, root, published.version_path(target, version))
+    published.switch_to(spark, target, version)
+    return core_report(spark, run)
 
 
 def fact_partition_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Write the fact partitioned by rating year (twice, to show reruns replace) and count rows per partition."""
+    """Write the fact partitioned by rating year and count rows per partition."""
     f = EnrichmentFrames(spark, root)
     path = f"{run_dir(spark, 'fact')}/fact_ratings"
-    for _ in range(2):
-        files.write_table(f.fact.hint("rebalance", "rating_year"), path, ["rating_year"])
+    files.write_table(f.fact.hint("rebalance", "rating_year"), path, ["rating_year"])
     return files.read_table_at(spark, path).groupBy("rating_year").agg(F.count(F.lit(1)).alias("rating_count"))
 
 
@@ -138,13 +138,16 @@ def publish_core_jdbc(spark: SparkSession, run: CoreRun, url: str, properties: d
               for name in ("dim_movies", "movie_metrics", "genre_metrics", "fact_ratings")}
     frames["fact_ratings"] = frames["fact_ratings"].select(
         "user_id", "movie_id", "rating", "rating_timestamp", "rated_at", "rating_year")
-    jdbc.publish_tables(frames, url, properties, views=jdbc.CORE_VIEW_SQL)
+    metrics, genre = frames["movie_metrics"], frames["genre_metrics"]
+    frames |= {"overview": views.catalog_overview(metrics), "movies": views.movies_view(metrics),
+               "release_year": views.release_year_summary(metrics), "genres": views.genres_view(genre)}
+    jdbc.publish_tables(frames, url, properties)
 
 
 def publish_core_tables(spark: SparkSession, root: str) -> DataFrame:
     """Run the core transform, publish tables and views together, and list what is published."""
     run = run_core_transform(spark, root)
-    target = run_dir(spark, "serving")
+    target = output_dir(spark, "serving")
     version = publish_core(spark, run, target)
     names = ["fact_ratings", "dim_movies", "movie_metrics", "genre_metrics", "overview", "movies",
              "release_year", "genres"]
@@ -172,13 +175,12 @@ def reconcile_run(spark: SparkSession, run: CoreRun, target: str | None = None)
 def reconcile_published(spark: SparkSession, root: str) -> DataFrame:
     """Run, publish and reconcile the core tables; the rows are the result (see ``enforce``)."""
     run = run_core_transform(spark, root)
-    target = run_dir(spark, "serving")
+    target = output_dir(spark, "serving")
     publish_core(spark, run, target)
     return reconcile_run(spark, run, target)
 
 
-def archive_ingest(spark: SparkSession, root: str, out: str | None = None,
-                   frames: EnrichmentFrames | None = None) -> tuple[DataFrame, DataFrame]:
+def archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted archives' member lines and a report of every archive's checks.
 
     An archive is accepted when its digest matches its sidecar and every
@@ -252,41 +254,38 @@ def box_office_ingest_job(spark: SparkSession, root: str, frames: EnrichmentFram
                           out: str | None = None) -> DataFrame:
     """Ranked film rows of every page passing its rank check; rejected pages are reported.
 
-    With ``out`` the table and the rejection report replace what an earlier
-    run wrote there; without it each run gets a fresh folder.
+    The table and the rejection report replace those of an earlier run.
     """
     f = frames or EnrichmentFrames(spark, root)
-    out = out or run_dir(spark, "box_office")
-    files.write_table(f.rank_checks.where(~F.col("passed")), f"{out}/rejected_pages")
-    files.write_table(f.top_grossing_films, f"{out}/top_grossing")
-    return files.read_table_at(spark, f"{out}/top_grossing")
+    out = out or output_dir(spark, "box_office")
+    published.publish({"rejected_pages": f.rank_checks.where(~F.col("passed")), "top_grossing": f.top_grossing_films}, out)
+    return published.read_published(spark, out, "top_grossing")
 
 
 def award_ingest_job(spark: SparkSession, root: str, frames: EnrichmentFrames | None = None,
                      out: str | None = None) -> DataFrame:
     """Nominations of award files passing every check; failing files are reported and withheld.
 
-    With ``out`` the table replaces what an earlier run wrote there.
+    The tables replace those of an earlier run.
     """
     f = frames or EnrichmentFrames(spark, root)
-    out = out or run_dir(spark, "awards")
-    files.write_table(f.award_checks.where(~F.col("passed")), f"{out}/rejected_files")
+    out = out or output_dir(spark, "awards")
     keys = quality.key_checks(f.awards, "oscars_awards", ["award_id"], [])
     if keys.where(F.col("violations") > 0).limit(1).count():
         raise JobFailed("award ids repeat across accepted files; nothing published")
-    files.write_table(f.awards, f"{out}/oscars_awards")
-    return files.read_table_at(spark, f"{out}/oscars_awards")
+    published.publish({"rejected_files": f.award_checks.where(~F.col("passed")), "oscars_awards": f.awards}, out)
+    return published.read_published(spark, out, "oscars_awards")
 
 
 def lookup_refresh(spark: SparkSession, root: str, out: str | None = None,
                    frames: EnrichmentFrames | None = None) -> dict[str, str]:
     f = frames or EnrichmentFrames(spark, root)
-    out = out or run_dir(spark, "lookup")
-    files.write_table(f.missing_batches, f"{out}/resume_batches")
-    files.write_table(quarantined_bindings(f.bindings, f.batch_plan), f"{out}/quarantine")
-    files.write_table(f.api_films, f"{out}/api_wikidata_films")
-    return {"resume": f"{out}/resume_batches", "quarantine": f"{out}/quarantine",
-            "api": f"{out}/api_wikidata_films"}
+    out = out or output_dir(spark, "lookup")
+    version = published.publish({"resume_batches": f.missing_batches,
+                                 "quarantine": quarantined_bindings(f.bindings, f.batch_plan),
+                                 "api_wikidata_films": f.api_films}, out)
+    base = published.version_path(out, version)
+    return {"resume": f"{base}/resume_batches", "quarantine": f"{base}/quarantine", "api": f"{base}/api_wikidata_films"}
 
 
 def lookup_refresh_job(spark: SparkSession, root: str, frames: EnrichmentFrames | None = None) -> DataFrame:
@@ -322,14 +321,17 @@ def export_box_office_csv(spark: SparkSession, root: str) -> DataFrame:
 def export_lookup_csv(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Export the id-lookup rows as one CSV ordered by ids; refuse while planned batches are missing.
 
-    When batches are missing nothing is written and the result is empty;
-    with ``strict`` the refusal raises :class:`JobFailed` naming the count.
+    When batches are missing no export is written, the result is empty, and
+    the refusal is recorded with the number of batches under ``refused_export``
+    among the job's tables; with ``strict`` the refusal raises :class:`JobFailed` naming the count.
     """
     f = EnrichmentFrames(spark, root)
     missing = f.missing_batches.count()
     if missing:
         if strict:
             raise JobFailed(f"{missing} planned lookup batch(es) have not landed")
+        refusal = spark.createDataFrame([("wikidata_films.csv", missing)], "export string, missing_batches long")
+        published.publish({"refusals": refusal}, output_dir(spark, "refused_export"))
         return spark.createDataFrame([], T.StructType([T.StructField("line_no", T.LongType()),
                                                        *EXPORT_LOOKUP_SCHEMA.fields]))
     out = run_dir(spark, "export")
@@ -339,13 +341,13 @@ def export_lookup_csv(spark: SparkSession, root: str, strict: bool = False) -> D
     return files.read_export_csv(spark, target, EXPORT_LOOKUP_SCHEMA)
 
 
-def enrichment_publish(spark: SparkSession, root: str, target: str, strict: bool = True,
-                       frames: EnrichmentFrames | None = None) -> DataFrame | None:
+def enrichment_publish(spark: SparkSession, root: str, target: str,
+                       frames: EnrichmentFrames | None = None) -> DataFrame:
     """Publish the three enrichment tables and five matched views together, behind three gates.
 
     Gates: no key or NOT NULL violation, no planned lookup batch missing,
     every source matching some movie.  On failure nothing is published and
-    :class:`JobFailed` is raised (or ``None`` returned when not strict).
+    :class:`JobFailed` is raised.
     """
     f = frames or EnrichmentFrames(spark, root)
     out = run_dir(spark, "enrichment")
@@ -367,9 +369,7 @@ def enrichment_publish(spark: SparkSession, root: str, target: str, strict: bool
                                        files.read_table_at(spark, f"{out}/match_coverage"),
                                        snapshot_index_query(spark, root), f.lookup_batch_size)
     if problems:
-        if strict:
-            raise JobFailed("enrichment not published: " + "; ".join(problems))
-        return None
+        raise JobFailed("enrichment not published: " + "; ".join(problems))
     frames = {**{n: files.read_table_at(spark, f"{out}/{n}") for n in staged},
               "box_office": f.box_office, "wikidata_movies": f.wikidata_movies,
               "wikidata_countries": f.wikidata_countries, "oscars_movies": f.oscars_movies,
@@ -380,16 +380,8 @@ def enrichment_publish(spark: SparkSession, root: str, target: str, strict: bool
 
 
 def enrichment_publish_job(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the enrichment when every gate passes and return the report row; empty when blocked."""
-    result = enrichment_publish(spark, root, run_dir(spark, "enrichment_serving"), strict=False)
-    if result is None:
-        f = EnrichmentFrames(spark, root)
-        schema = quality.enrichment_report(
-            f.top_grossing_films, f.api_films, f.awards, f.lookup_ids,
-            quality.match_coverage(f.box_office, f.wikidata_movies, f.oscars_movies),
-            snapshot_index_query(spark, root), f.lookup_batch_size).schema
-        return spark.createDataFrame([], schema)
-    return result
+    """Publish the enrichment when every gate passes and return the report row; fail when blocked."""
+    return enrichment_publish(spark, root, output_dir(spark, "enrichment_serving"))
 
 
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
@@ -409,23 +401,24 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
             steps.append((name, "passed", str(detail if detail is not None else "")))
             return True
         except Exception as error:
-            steps.append((name, "failed", str(error).splitlines()[0][:500]))
+            steps.append((name, "failed", str(error)))
             return False
 
     def skip(name: str, reason: str) -> None:
         steps.append((name, "skipped", reason))
 
     frames = EnrichmentFrames(spark, root)
-    record("archive_checks", lambda: archive_ingest(spark, root, frames=frames)[1].where(~F.col("accepted")).count())
+    record("archive_checks", lambda: archive_ingest(spark, root)[1].where(~F.col("accepted")).count())
     state: dict = {}
     core_ok = record("core_transform", lambda: state.setdefault("run", run_core_transform(spark, root)).counts)
     published_ok = False
     if core_ok:
         run = state["run"]
+        frames.metrics = files.read_table_at(spark, run.path("movie_metrics"))
         gate = quality.quality_gate(core_report(spark, run),
                                     quality.expected_counts(frames.raw_ratings, frames.inputs.titles))
         if record("quality_gate", lambda: quality.enforce(gate, "quality gate").count()):
-            target = run_dir(spark, "serving")
+            target = output_dir(spark, "serving")
             published_ok = record("publish_core", lambda: publish_core(spark, run, target))
             if published_ok:
                 record("reconcile", lambda: quality.enforce(reconcile_run(spark, run, target), "reconcile").count())
@@ -442,7 +435,7 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     record("award_ingest", lambda: award_ingest_job(spark, root, frames).count())
     if published_ok:
         record("enrichment_publish",
-               lambda: enrichment_publish(spark, root, run_dir(spark, "enrichment_serving"), strict=True,
+               lambda: enrichment_publish(spark, root, output_dir(spark, "enrichment_serving"),
                                           frames=frames).count())
     else:
         skip("enrichment_publish", "core tables not published")

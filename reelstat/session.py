@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="reelstat-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -65,13 +66,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/reelstat/{name}/{uuid.uuid4().hex}"
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Shuffle width to use when an operator must pick a partition count."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return max(1, os.cpu_count() or 1)
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The lasting place of a job's tables or a stream's progress, the same on every run.
+
+    ``spark.reelstat.output.dir`` sets the folder above it; without that
+    setting it lies below the shared folder.
+    """
+    base = spark.conf.get("spark.reelstat.output.dir", None) or f"{shared_dir(spark)}/reelstat/tables"
+    return f"{base.rstrip('/')}/{name}"
 
 
 def materialize(df, name: str = "materialized", made: list | None = None):

@@ -45,18 +45,26 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return _read_text(spark, f"{target.rstrip('/')}/{POINTER}")
 
 
+def version_path(target: str, version: str) -> str:
+    return f"{target.rstrip('/')}/v={version}"
+
+
+def switch_to(spark: SparkSession, target: str, version: str) -> None:
+    """Make a version whose tables are all written the current one."""
+    staged_pointer = f"{target.rstrip('/')}/_pointer-{version}"
+    _write_text(spark, staged_pointer, version)
+    _replace(spark, staged_pointer, f"{target.rstrip('/')}/{POINTER}")
+
+
 def publish(frames: dict[str, DataFrame], target: str, partition_by: dict[str, list[str]] | None = None) -> str:
     """Write all frames into a new version folder, then switch ``_CURRENT`` to it."""
     if not frames:
         raise ValueError("nothing to publish")
     spark = next(iter(frames.values())).sparkSession
     version = uuid.uuid4().hex
-    base = f"{target.rstrip('/')}/v={version}"
     for name, df in frames.items():
-        write_table(df, f"{base}/{name}", (partition_by or {}).get(name))
-    staged_pointer = f"{target.rstrip('/')}/_pointer-{version}"
-    _write_text(spark, staged_pointer, version)
-    _replace(spark, staged_pointer, f"{target.rstrip('/')}/{POINTER}")
+        write_table(df, f"{version_path(target, version)}/{name}", (partition_by or {}).get(name))
+    switch_to(spark, target, version)
     return version
 
 

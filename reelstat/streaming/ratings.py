@@ -8,10 +8,13 @@ query resumes where it left off without losing or repeating rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from reelstat.operators import ratings
-from reelstat.session import run_dir, use_utc
+from reelstat.session import output_dir, use_utc
+from reelstat.sinks import published
 from reelstat.sources.tables import table_path
 
 RATINGS_SCHEMA = T.StructType([
@@ -22,7 +25,7 @@ RATINGS_SCHEMA = T.StructType([
 ])
 
 
-def rating_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def rating_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Rating files at ``path`` (a folder or one file) as an unbounded stream.
 
     The schema is fixed, so nothing is inferred from the files.  A plain
@@ -58,23 +61,28 @@ def start_fact_stream(stream: DataFrame, out: str, checkpoint: str):
 def start_stats_stream(stream: DataFrame, out: str, checkpoint: str):
     """Keep per-movie count, mean and sample standard deviation in the state store.
 
-    Each micro-batch emits the complete, updated table, which replaces the
-    serving copy; replaying a batch after a restart rewrites the same rows.
+    Each micro-batch publishes the complete, updated table ``movie_stats`` as
+    a new version under ``out``; readers keep the last one until it is whole.
     """
     stats = ratings.movie_rating_stats(ratings.fact_ratings(ratings.valid_ratings(stream)))
 
     def replace(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        published.publish({"movie_stats": batch}, out)
 
     return (stats.writeStream.outputMode("complete").foreachBatch(replace)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Where a stream over ``source`` keeps its output and progress; a later call continues there."""
+    return f"{output_dir(spark, name)}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def stream_rating_fact(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ratings into the fact, stop, restart from the checkpoint, and read the result."""
     use_utc(spark)
-    base = run_dir(spark, "stream_fact")
     source = table_path(root, "film_ratings")
+    base = stream_dir(spark, "stream_fact", source)
     for _ in range(2):  # the second start resumes from saved progress and must add nothing
         query = start_fact_stream(rating_stream(spark, source), f"{base}/fact_ratings", f"{base}/_checkpoint")
         query.awaitTermination()
@@ -85,9 +93,9 @@ def stream_rating_fact(spark: SparkSession, root: str) -> DataFrame:
 def stream_movie_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ratings into per-movie statistics, restart once from saved state, read the table."""
     use_utc(spark)
-    base = run_dir(spark, "stream_stats")
     source = table_path(root, "film_ratings")
+    base = stream_dir(spark, "stream_stats", source)
     for _ in range(2):
         query = start_stats_stream(rating_stream(spark, source), f"{base}/movie_stats", f"{base}/_checkpoint")
         query.awaitTermination()
-    return spark.read.parquet(f"{base}/movie_stats")
+    return published.read_published(spark, f"{base}/movie_stats", "movie_stats")

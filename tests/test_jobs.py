@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators import quality
+from reelstat.sinks.published import read_published
 from reelstat.plans import core, enrichment, jobs
 from reelstat.plans.enrichment import EnrichmentFrames
 from tests.compare import spark_rows
@@ -113,7 +114,7 @@ def test_archive_rows(spark, small_root):
     ratings = jobs.archive_ratings_rows(spark, small_root)
     assert ratings.count() == lines.where(F.col("member").endswith("/ratings.csv") & (F.col("line_no") > 1)).count()
     movies = jobs.archive_movie_rows(spark, small_root)
-    assert movies.where(F.col("title").contains(",")).count() >= 0
+    assert movies.where(F.col("title").contains(",")).count() > 0
     tsv = jobs.catalog_tsv_rows(spark, small_root)
     assert tsv.where(F.col("tconst").isNull()).count() == 0
 
@@ -130,9 +131,10 @@ def test_ingest_reruns_replace_rows(spark, small_root):
     out = jobs.run_dir(spark, "ingest")
     first = jobs.box_office_ingest_job(spark, small_root, out=out).count()
     again = jobs.box_office_ingest_job(spark, small_root, out=out).count()
-    assert first == again == spark.read.parquet(f"{out}/top_grossing").count()
-    a1 = jobs.award_ingest_job(spark, small_root, out=out).count()
-    assert jobs.award_ingest_job(spark, small_root, out=out).count() == a1
+    assert first == again == read_published(spark, out, "top_grossing").count()
+    awards = jobs.run_dir(spark, "ingest")
+    a1 = jobs.award_ingest_job(spark, small_root, out=awards).count()
+    assert jobs.award_ingest_job(spark, small_root, out=awards).count() == a1
 
 
 def test_release_removes_only_what_the_frames_wrote(spark, small_root):

@@ -1,6 +1,7 @@
 """Streaming results equal the batch results after a stop and restart."""
 
 from reelstat.plans import core
+from reelstat.sinks.published import read_published
 from reelstat.streaming import ratings as streaming
 from tests.compare import spark_rows
 
@@ -23,7 +24,7 @@ def test_stream_over_several_files_and_restart(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for _ in range(2):
         streaming.start_stats_stream(streaming.rating_stream(spark, str(src) + "/*"), out, ckpt).awaitTermination()
-    got = {r.movie_id: (r.movielens_rating_count, r.movielens_average_rating) for r in spark.read.parquet(out).collect()}
+    got = {r.movie_id: (r.movielens_rating_count, r.movielens_average_rating) for r in read_published(spark, out, "movie_stats").collect()}
     assert got == {10: (2, 4.0), 11: (1, 2.5)}
 
 
@@ -49,5 +50,5 @@ def test_restart_picks_up_only_new_files(spark, tmp_path):
     fact = sorted((r.user_id, r.movie_id, r.rating_year) for r in spark.read.parquet(fact_out).collect())
     assert fact == [(1, 10, 1970), (1, 10, 1970), (3, 10, 2010), (4, 12, 1970)]
     stats = {r.movie_id: (r.movielens_rating_count, round(r.movielens_average_rating, 6))
-             for r in spark.read.parquet(stats_out).collect()}
+             for r in read_published(spark, stats_out, "movie_stats").collect()}
     assert stats == {10: (3, round(10.0 / 3, 6)), 12: (1, 3.5)}
