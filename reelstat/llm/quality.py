@@ -77,15 +77,15 @@ class Linear:
     bias: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 250) -> Linear:
+    def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 120) -> Linear:
         centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        z = (x - centre) / scale
+        z = ((x - centre) / scale).astype(np.float32)
         balance = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
         weights, bias = np.zeros(x.shape[1]), 0.0
-        speed, force, rate = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0.02
+        speed, force, rate = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0.04
         for step in range(1, steps + 1):
-            error = (_sigmoid(z @ weights + bias) - y) * balance
-            slope = z.T @ error + 1e-3 * weights
+            error = (_sigmoid(z @ weights.astype(np.float32) + bias) - y) * balance
+            slope = error.astype(np.float32) @ z + 1e-3 * weights
             speed, force = 0.9 * speed + 0.1 * slope, 0.99 * force + 0.01 * slope ** 2
             weights -= rate * (speed / (1 - 0.9 ** step)) / (np.sqrt(force / (1 - 0.99 ** step)) + 1e-8)
             bias -= error.sum()
