@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from reelstat.functions import batch_file_name, batch_request, entity_id, is_entity_id, is_imdb_id, null_safe_key
+from reelstat.functions.lookup import form_encode, lookup_query
 from reelstat.operators.ordering import with_global_position
 
 BATCH_SIZE = 200
@@ -53,6 +54,19 @@ def lookup_batch_plan(ids: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
     )
 
 
+def lookup_requests(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """The query and request URL of each planned batch, and whether its answer has landed.
+
+    A batch with a malformed id has neither.  Nothing is sent.
+    """
+    landed = responses.select("file_name").distinct().withColumn("landed", F.lit(True))
+    query = F.when(F.forall("ids", is_imdb_id), lookup_query(F.col("request_values")))
+    url = F.concat(F.lit(f"{LOOKUP_SERVICE_URL}?query="), form_encode(query), F.lit("&format=json"))
+    return plan.join(landed, "file_name", "left").select(
+        "batch_index", "file_name", F.coalesce("landed", F.lit(False)).alias("landed"), query.alias("query"),
+        url.alias("request_url"))
+
+
 def resume_lookup_batches(plan: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned batches without a landed answer file (what a resumed run requests)."""
     landed = responses.select("file_name")

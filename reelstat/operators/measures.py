@@ -204,3 +204,32 @@ def kpi_cards(overview: DataFrame, movies: DataFrame, box_office: DataFrame, wik
         "box_office_rows", "box_office_matched", "box_office_snapshot", "wikidata_found",
         "wikidata_snapshot", "wikidata_coverage", "coproductions", "award_wins", "award_nominations",
         "award_snapshot")
+
+
+def measures_by_group(movies: DataFrame, box_office: DataFrame, award_films: DataFrame, looked_up: DataFrame,
+                      by: str = "release_year", where: Column | None = None) -> DataFrame:
+    """Movie, box-office, award and lookup measures side by side for each value of ``by``.
+
+    Every input is grouped by its own column of that name, NULL being one
+    group; ``where`` restricts the groups.  A value that an input lacks has
+    counts and sums of 0 there, and no means or coverage.
+    """
+    found = F.count_if(F.col("wikidata_id") != "")
+    parts = [
+        (movies, {"movie_count": F.count("*"), "movie_ratings": F.sum("movielens_rating_count"),
+                  "movie_votes": F.sum("imdb_vote_count"), "mean_movielens_rating": F.avg("movielens_average_rating"),
+                  "mean_imdb_rating": F.avg("imdb_average_rating")}),
+        (box_office, {"total_gross": F.sum("worldwide_gross_usd"), "box_office_rows": F.count("*")}),
+        (award_films, {"total_wins": F.sum("win_count"), "total_nominations": F.sum("nomination_count")}),
+        (looked_up, {"movies_found": found, "coverage": found / F.count("*")}),
+    ]
+    rows = None
+    for frame, measures in parts:
+        kept = frame if where is None else frame.where(where)
+        part = kept.groupBy(by).agg(*[value.alias(name) for name, value in measures.items()])
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    means = {"mean_movielens_rating", "mean_imdb_rating", "coverage"}
+    names = [name for _, measures in parts for name in measures]
+    # Each measure has at most one value per group; the maximum picks it.
+    return rows.groupBy(by).agg(*[
+        F.max(n).alias(n) if n in means else F.coalesce(F.max(n), F.lit(0)).cast("long").alias(n) for n in names])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelstat.operators import measures, ranking, views
 from reelstat.plans.core import CoreFrames
@@ -119,6 +119,14 @@ def top_countries(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_countries(EnrichmentFrames(spark, root).wikidata_countries)
 
 
+
+def measures_by_group(spark: SparkSession, root: str, by: str = "release_year",
+                      where: Column | None = None) -> DataFrame:
+    """Movie, box-office, award and lookup measures for each release year, or each value of another shared column."""
+    f = EnrichmentFrames(spark, root)
+    return measures.measures_by_group(f.movies_view, f.box_office, f.oscars_movies, f.wikidata_movies, by, where)
+
+
 # Equivalent SQL (DuckDB) for the measures that depend only on the core and
 # lookup tables.
 WELL_SUPPORTED_MOVIES_SQL = LOOKUP_CTES + """

@@ -191,6 +191,12 @@ def lookup_batch_plan(spark: SparkSession, root: str) -> DataFrame:
     return EnrichmentFrames(spark, root).batch_plan
 
 
+def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The complete request of every planned lookup batch, and whether its answer has landed."""
+    f = EnrichmentFrames(spark, root)
+    return lookup.lookup_requests(f.batch_plan, f.inputs.lookup_responses)
+
+
 def resume_lookup_batches(spark: SparkSession, root: str) -> DataFrame:
     """Planned lookup batches without a landed answer."""
     return EnrichmentFrames(spark, root).missing_batches

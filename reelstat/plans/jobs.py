@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from reelstat.functions import csv_fields
+from reelstat.functions import blank_to_null, csv_fields
 from reelstat.operators import catalog, quality, ratings, views
 from reelstat.operators.lookup import quarantined_bindings
 from reelstat.plans.checks import landed_snapshot_index as snapshot_index_query
@@ -234,6 +234,26 @@ def archive_movie_rows(spark: SparkSession, root: str) -> DataFrame:
                          F.get(f, 1).alias("title"), F.get(f, 2).alias("genres"))
 
 
+def tag_counts(tags: DataFrame) -> DataFrame:
+    """Records and distinct users per movie and tag, and the movie's records over all its tags.
+
+    ``tags`` has ``user_id, movie_id, tag``.  Tags that differ in case or outer
+    white space are one; rows without a movie or a tag are left out.
+    """
+    named = tags.withColumn("tag", F.lower(blank_to_null("tag"))).where("movie_id is not null and tag is not null")
+    counts = named.groupBy("movie_id", "tag").agg(
+        F.count("*").alias("tag_count"), F.countDistinct("user_id").alias("user_count"))
+    totals = named.groupBy("movie_id").agg(F.count("*").alias("movie_tag_count"))
+    return counts.join(totals, "movie_id").select("movie_id", "tag", "tag_count", "user_count", "movie_tag_count")
+
+
+def movie_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often users gave each tag to each movie, over all accepted archives."""
+    fields, f = _member_fields(archive_ingest(spark, root)[0], "tags.csv"), F.col("f")
+    return tag_counts(fields.select(F.get(f, 0).try_cast("long").alias("user_id"),
+                                    F.get(f, 1).try_cast("long").alias("movie_id"), F.get(f, 2).alias("tag")))
+
+
 TSV_COLUMNS = ["tconst", "title_type", "primary_title", "original_title", "is_adult", "start_year", "end_year",
                "runtime_minutes", "genres"]
 

@@ -146,3 +146,35 @@ def test_release_removes_only_what_the_frames_wrote(spark, small_root):
     f.release()
     assert not any(os.path.exists(p) for p in made) and f.made == []
     assert os.path.exists(os.path.join(small_root, "film_ratings.parquet"))
+
+
+def test_tags_differing_in_case_and_space_are_one(spark):
+    # Tags made up for the test.
+    rows = [(1, 7, "Sci-Fi "), (1, 7, "sci-fi"), (2, 7, " SCI-FI"), (None, 7, "old"), (3, 7, "  "), (3, None, "old"), (3, 8, None)]
+    found = jobs.tag_counts(spark.createDataFrame(rows, "user_id long, movie_id long, tag string"))
+    assert {tuple(r) for r in found.collect()} == {(7, "sci-fi", 3, 2, 4), (7, "old", 1, 0, 4)}
+
+
+def test_lookup_requests_encode_the_whole_query(spark):
+    # Batches made up for the test; the second holds a malformed id.
+    from urllib.parse import quote_plus
+
+    from reelstat.functions import batch_request
+    from reelstat.operators.lookup import lookup_requests
+    plan = spark.createDataFrame([(0, "a.json", ["tt0000001", "tt0000002"]), (1, "b.json", ["tt1"])],
+                                 "batch_index long, file_name string, ids array<string>")
+    plan = plan.withColumn("request_values", batch_request("ids"))
+    good, bad = lookup_requests(plan, spark.createDataFrame([("a.json",)], "file_name string")).orderBy("batch_index").collect()
+    assert good.landed and 'VALUES ?imdb { "tt0000001" "tt0000002" }' in good.query
+    assert good.request_url.endswith(f"?query={quote_plus(good.query)}&format=json")
+    assert (bad.landed, bad.query, bad.request_url) == (False, None, None)
+
+
+def test_grouped_measures_add_up(spark, small_root):
+    from reelstat.plans import dashboard
+    groups = dashboard.measures_by_group(spark, small_root).collect()
+    whole = dashboard.movie_means(spark, small_root).first()
+    gross = dashboard.box_office_measures(spark, small_root).first()
+    assert sum(r.movie_count for r in groups) == whole.movie_count
+    assert sum(r.movie_ratings for r in groups) == whole.movie_ratings
+    assert sum(r.total_gross for r in groups) == gross.total_gross and sum(r.box_office_rows for r in groups) == gross.all_rows
