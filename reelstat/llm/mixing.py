@@ -146,6 +146,5 @@ def repeat_to_mix(docs: DataFrame, weights=WEIGHTS, share: float = 1.0, max_epoc
     repeats = F.col("whole") + (row_ticket(F.col("row.doc_id"), seed) <= F.col("last_ticket")).cast("long")
     return (
         packed.join(plan, packed["row.source"].eqNullSafe(plan["source"]))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), repeats)))
-        .where("copy <= whole + 1").select("row.*")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), repeats.cast("int")))).select("row.*")
     )

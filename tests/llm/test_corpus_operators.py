@@ -128,6 +128,15 @@ def test_mix_reaches_targets(docs):
     assert mixing.repeat_to_mix(docs).columns == docs.columns
 
 
+def test_mix_repeats_each_row_as_planned(docs):
+    rows = docs.where("doc_id != 206 or doc_id is null")
+    planned = Counter()
+    for r in mixing.source_mix(rows).collect():
+        planned[r.doc_id] += r.repeats
+    assert 0 in planned.values() and max(planned.values()) > 1
+    assert Counter(r.doc_id for r in mixing.repeat_to_mix(rows).collect()) == +planned
+
+
 def test_clamped_sources_hand_on_their_excess(spark):
     totals = spark.createDataFrame([("a", 100), ("b", 10), (None, 90)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(totals).collect()}
