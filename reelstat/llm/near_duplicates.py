@@ -11,6 +11,11 @@ How deep a region reaches adapts to how crowded it is: in crowded regions the
 sorted order is cut at the longest prefix, and central documents take over
 the links to everything around it.  Every candidate link is confirmed on the
 full shingle sets, and confirmed links are joined into components.
+
+This finds most links cheaply, but not those between two members of a family
+that shares a template and is not similar enough as a whole.  So wherever a
+region still holds several components, all its documents are then compared
+with each other, block by block, on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -39,6 +44,9 @@ CENTRES = 4
 #: Sorted neighbours compared on each side, and the crowd at which a region is cut deeper.
 NEIGHBOURS = 3
 CROWD = 1000
+#: Documents of a region are compared in blocks of about so many, and their shingles in slices.
+BLOCK = 400
+_SLICE = 4096
 _LABEL_BYTES = 4 * DEPTH
 _HASHES = TREES * DEPTH
 #: Two documents at the similarity sought differ in about 15 of 192 sketch bits; 36 lies five deviations above.
@@ -95,18 +103,21 @@ def _prefix(depth: int) -> Column:
     return F.substring("label", 1, 4 * depth)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of distinct shingle sets that some tree places together."""
+def forest_leaves(nodes: DataFrame) -> DataFrame:
+    """The label of each shingle set in each tree, where others share its region; ``crowd`` counts them."""
     label = F.array(*[F.substring("signature", 1 + t * _LABEL_BYTES, _LABEL_BYTES) for t in range(TREES)])
     leaves = nodes.select("node", F.posexplode(label).alias("tree", "label"))
     shallow = REGION_DEPTHS[0]
     shared = (
         leaves.groupBy("tree", _prefix(shallow).alias("region")).agg(F.count("*").alias("crowd")).where("crowd > 1")
     )
-    leaves = materialize(
+    return materialize(
         leaves.withColumn("region", _prefix(shallow)).join(shared, ["tree", "region"])
         .select("tree", "label", "node", "crowd"), "forest_leaves")
 
+
+def candidate_pairs(leaves: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of distinct shingle sets that are neighbours in some tree, or a region's centre and a member."""
     # A document in the middle of its group shares whole labels with many others in many trees.
     full = leaves.groupBy("tree", "label").agg(F.count("*").alias("same")).where("same > 1")
     centrality = leaves.join(full, ["tree", "label"]).groupBy("node").agg(F.sum("same").alias("central"))
@@ -124,7 +135,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     crowded = F.col("crowd") > CROWD
     cut = F.when(crowded, F.pmod(F.xxhash64("node"), F.ceil(F.col("crowd") / CROWD))).otherwise(0)
     order = Window.partitionBy("tree", "region", "cut").orderBy("label", "node")
-    in_order = ranked.select("tree", "label", "node", F.when(crowded, F.col("label")).otherwise(_prefix(shallow))
+    in_order = ranked.select("tree", "label", "node", F.when(crowded, F.col("label")).otherwise(_prefix(REGION_DEPTHS[0]))
                              .alias("region"), cut.alias("cut"))
     followers = F.array(*[F.lead("node", n).over(order) for n in range(1, NEIGHBOURS + 1)])
     found.append(in_order.select(F.col("node").alias("a"), followers.alias("followers"))
@@ -166,13 +177,17 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def confirmed_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough; sets are made anew for the texts concerned."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle set of each ``node`` of ``wanted``, made anew from its text."""
     wanted = materialize(nodes.join(wanted, "node", "left_semi").select("node", "text_key"), "texts_compared")
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
     texts = texts.groupBy("node").agg(F.min("text").alias("text"))
-    sets = materialize(texts.mapInArrow(_shingle_sets, "node binary, shingles binary"), "shingle_sets")
+    return materialize(texts.mapInArrow(_shingle_sets, "node binary, shingles binary"), "shingle_sets")
+
+
+def confirmed_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
     compared = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
@@ -180,6 +195,72 @@ def confirmed_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> Data
     return compared.select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a binary, b binary")
 
 
+def similar_groups(sets: list[np.ndarray]) -> np.ndarray:
+    """For each shingle set the first one that links of sufficient similarity lead to."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    for start in range(0, int(shared.sum()), _SLICE):
+        low, high = np.searchsorted(column, (start, start + _SLICE))
+        has = np.zeros((len(sets), min(_SLICE, int(shared.sum()) - start)), dtype=np.float32)
+        has[row[low:high], column[low:high] - start] = 1
+        common += has @ has.T
+    linked = 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        least = np.where(linked, first[None, :], len(sets)).min(axis=1)
+        if (least == first).all():
+            return first
+        first = least
+
+
+def _compare_tile(tile: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in tile.column("shingles").combine_chunks()]
+    first = similar_groups(sets)
+    found = np.flatnonzero(first != np.arange(len(sets)))
+    nodes = tile.column("node").combine_chunks()
+    return pa.table({"a": nodes.take(pa.array(first[found])), "b": nodes.take(pa.array(found))})
+
+
+def remaining_links(leaves: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the components ``roots`` that share a region of some tree.
+
+    A component that fills blocks of its own is compared with the others only,
+    so the work does not grow with the square of its size.
+    """
+    place = ["tree", "region"]
+    placed = leaves.select("tree", _prefix(REGION_DEPTHS[0]).alias("region"), "node").join(roots, "node", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "node"))
+    parts = materialize(placed.groupBy(*place, "root").agg(F.count("*").alias("part")), "region_parts")
+    mixed = parts.groupBy(place).agg(F.count("*").alias("parts"), F.sum(F.when(F.col("part") < BLOCK, F.col("part")))
+                                     .alias("small")).where("parts > 1")
+    own = F.col("part") >= BLOCK
+    placed = placed.join(parts.join(mixed, place), [*place, "root"]).select(
+        *place, "node", F.when(own, F.col("root")).alias("owner"),
+        F.when(own, F.pmod(F.xxhash64("node"), F.ceil(F.col("part") / BLOCK)))
+        .otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("small") / BLOCK))).alias("block"))
+    placed = materialize(placed.withColumn("block", F.struct(F.coalesce("owner", F.lit(b"")).alias("owner"), "block"))
+                         .drop("owner"), "region_blocks")
+    blocks = placed.select(*place, "block").distinct()
+    tiles = (
+        blocks.withColumnRenamed("block", "one").join(blocks.withColumnRenamed("block", "two"), place)
+        .where("one <= two and (one.owner != two.owner or one.owner = X'')")
+        .select(*place, F.struct("one", "two").alias("tile"), F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
+    )
+    sets = shingle_sets(placed.select("node").distinct(), nodes, docs)
+    return (
+        placed.join(tiles, [*place, "block"]).join(sets, "node")
+        .select(F.xxhash64(*place, "tile").alias("tile"), "node", "shingles")
+        .groupBy("tile").applyInArrow(_compare_tile, "a binary, b binary").distinct()
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the undirected ``links`` (``a, b``); ``root`` is the smallest node reachable.
 
@@ -223,8 +304,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes, "shingle_classes")
-    pairs = materialize(plausible_pairs(candidate_pairs(nodes), nodes), "plausible_pairs")
+    leaves = forest_leaves(nodes)
+    pairs = materialize(plausible_pairs(candidate_pairs(leaves), nodes), "plausible_pairs")
     roots = connected_components(confirmed_links(pairs, nodes, docs))
+    more = materialize(remaining_links(leaves, roots, nodes, docs), "remaining_links")
+    if not more.isEmpty():
+        roots = connected_components(more.union(roots.select("root", "node")))
     rooted = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_doc")
     smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     members = rooted.join(smallest, "root").select("node", "component_id", "root")

@@ -83,6 +83,26 @@ def test_near_duplicate_groups_match_brute_force(docs):
     assert kept.count() == len(groups) and kept.where("doc_id = 5").count() == 1
 
 
+def test_pairs_hidden_in_a_template_family_are_found(spark):
+    """3,000 texts fill in one template and are 81 to 83% alike; 40 more are 85.4% like one of them each."""
+    template = [f"w{i}" for i in range(12 * 19 * 5 + 4)]
+
+    def fill(slots, names):
+        words = list(template)
+        for block, (slot, name) in enumerate(zip(slots, names)):
+            words[5 * (19 * block + slot % 19) + 4] = f"{name}x{block}"
+        return " ".join(words)
+
+    # Polynomials of degree two agree in two blocks at most; the cubic term keeps the 40 apart from all but their twins.
+    slots = [[i % 19 + i // 19 % 19 * b + i // 361 * b * b for b in range(12)] for i in range(3000)]
+    rows = [(i, fill(slots[i], [i] * 12)) for i in range(3000)]
+    rows += [(5000 + i, fill([s + b**3 * (b > 2) for b, s in enumerate(slots[i])], [i] * 3 + [5000 + i] * 9))
+             for i in range(0, 3000, 75)]
+    family = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(family).collect()}
+    assert found == {i: i - 5000 if i >= 5000 else i for i, _ in rows}
+
+
 def test_benchmark_hits_match_brute_force(spark, docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     passage = " ".join(texts[7].split()[10:40])
