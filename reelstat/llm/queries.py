@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm import (
-    decontamination, language, mixing, near_duplicates, quality, sharding, token_files, toxicity, vector_search,
-    web_archives,
+    byte_pairs, decontamination, hard_negatives, language, mixing, near_duplicates, phrases, quality, sharding,
+    token_files, toxicity, vector_search, web_archives,
 )
 from reelstat.sources.tables import read_table
 
@@ -86,3 +86,27 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to web archives and describe the records read back from them."""
     return web_archives.archived_pages(read_table(spark, root, "pages"))
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def hard_negative_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth embedding and its nearest of the same label, near ones of other labels.
+
+    Every seventh label is moved to the next one, as wrong labels would be.
+    """
+    rows = read_table(spark, root, "embeddings").where("vec_id is not null")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", label), every=100)
+
+
+def byte_pair_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents with the ranks in ``TOKENIZER_DIR``, decode them, and give digests of both."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        vocabulary = file.read()
+    decoded = byte_pairs.decode_texts(byte_pairs.encode_texts(read_table(spark, root, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
