@@ -32,8 +32,8 @@ COVERED_PERCENT = 50
 TOP = 2000
 UNKNOWN = "und"
 #: Text is read in slices of about so many bytes, and suffixes are sorted in groups from about so many.
-_SLICE_BYTES = 1 << 23
-_GROUP_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 22
+_GROUP_BYTES = 1 << 21
 #: Suffixes meet by this many leading words; the counts of shorter phrases travel as records of their own.
 _ROUTED = 2
 _BLANK, _BREAK = 1, 2
@@ -229,8 +229,8 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
         length = np.where(ends, depth - 1, depth)
         whole = np.where(ends, length < _ROUTED, length >= _ROUTED)
         row, length, total = row[whole], length[whole], total[whole]
-        names = words.names.to_pylist()
-        phrases = [b" ".join([names[i - 1] for i in keys[1:1 + size, at]]).decode() for at, size in zip(row, length)]
+        phrases = [b" ".join([words.names[i - 1].as_py() for i in keys[1:1 + size, at]]).decode()
+                   for at, size in zip(row, length)]
         return pa.table({"lang": langs.dictionary.take(pa.array(lang[row])), "phrase": pa.array(phrases, pa.string()),
                          "words": pa.array(length, pa.int32()), "n": pa.array(total)})
 
