@@ -13,6 +13,7 @@ may be cut differently there.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
           r"|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+")
 #: Long texts are cut into blocks of about so many characters.
 _BLOCK_CHARS = 1 << 19
-#: An encoder forgets its pieces when they take this many bytes, to bound its memory.
+#: An encoder sets its pieces aside when they take this many bytes, and forgets those set aside before.
 _KEPT_BYTES = 1 << 25
 _NO_PAIR = 1 << 62
 _GAP = regex.compile(r"[^\p{White_Space}]\p{White_Space}")
@@ -41,47 +42,45 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of a piece: a known piece is one id, any other is merged from its bytes."""
     if piece in ranks:
         return [ranks[piece]]
-    count = len(piece)
+    count, rank_of = len(piece), ranks.get
     size = 1 << (count - 1).bit_length()
     # A part spans from its start to after[start]; before[start] is where the part on its left starts.
-    after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-
-    def pair(start: int) -> int:
-        middle = after[start]
-        rank = ranks.get(piece[start:after[middle]]) if middle < count else None
-        # Rank first, then position: the smallest value is the leftmost pair of the lowest rank.
-        return _NO_PAIR if rank is None else rank * size + start
-
+    after, before = list(range(1, count + 1)), list(range(-1, count))
+    ids = [ranks[piece[start:start + 1]] for start in range(count)]
+    # A leaf holds the rank and position of the pair that starts there: the smallest is the leftmost of the lowest rank.
     tree = [_NO_PAIR] * (2 * size)
-    tree[size:size + count] = [pair(start) for start in range(count)]
+    for start in range(count - 1):
+        rank = rank_of(piece[start:start + 2])
+        if rank is not None:
+            tree[size + start] = rank * size + start
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(start: int, value: int) -> None:
-        node = size + start
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                return
-            tree[node] = least
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     while tree[1] != _NO_PAIR:
-        start = tree[1] % size
-        gone = after[start]
-        after[start] = after[gone]
-        if after[start] < count:
-            before[after[start]] = start
-        update(gone, _NO_PAIR)
-        update(start, pair(start))
-        if before[start] >= 0:
-            update(before[start], pair(before[start]))
-    ids, start = [], 0
+        rank, start = divmod(tree[1], size)
+        ids[start], gone = rank, after[start]
+        middle = after[start] = after[gone]
+        before[middle] = start
+        changed = [(gone, None), (start, rank_of(piece[start:after[middle]]) if middle < count else None)]
+        if start:
+            changed.append((before[start], rank_of(piece[before[start]:middle])))
+        for place, rank in changed:
+            node = size + place
+            least = tree[node] = _NO_PAIR if rank is None else rank * size + place
+            while node > 1:
+                beside = tree[node ^ 1]
+                if beside < least:
+                    least = beside
+                node >>= 1
+                if tree[node] == least:
+                    break
+                tree[node] = least
+    found, start = [], 0
     while start < count:
-        ids.append(ranks[piece[start:after[start]]])
+        found.append(ids[start])
         start = after[start]
-    return ids
+    return found
 
 
 class PieceEncoder(dict):
@@ -89,10 +88,13 @@ class PieceEncoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES):
         super().__init__()
-        self.ranks, self.pieces, self.held = ranks, regex.compile(pattern), 0
+        self.ranks, self.pieces, self.held, self.aside = ranks, regex.compile(pattern), 0, {}
 
     def __missing__(self, piece: str) -> bytes:
-        found = np.array(merge_bytes(piece.encode(), self.ranks), dtype="<u4").tobytes()
+        found = self.aside.get(piece)
+        if found is None:
+            ids = merge_bytes(piece.encode(), self.ranks)
+            found = struct.pack(f"<{len(ids)}I", *ids)
         self.held += len(piece) + len(found) + 150
         self[piece] = found
         return found
@@ -106,8 +108,8 @@ class PieceEncoder(dict):
             found.append(b"".join(map(self.__getitem__, self.pieces.findall(text, start, end))))
             start = end
             if self.held > _KEPT_BYTES:
+                self.aside, self.held = dict(self), 0
                 self.clear()
-                self.held = 0
         return b"".join(found)
 
 
