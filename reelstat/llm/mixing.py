@@ -55,9 +55,8 @@ def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = 1.0,
         .withColumn("_left", F.sum("source_size").over(everything) * F.lit(float(share))
                     - F.coalesce(F.sum("_cap").over(before), F.lit(0.0)))
         .withColumn("_level", F.col("_left") / F.sum("_weight").over(onwards))
-        # The first source that its level does not fill sets the level for all after it.
-        .withColumn("_settled", F.min(F.when(F.col("_level") <= F.col("_fills_at"), F.struct("_fills_at", "_level")))
-                    .over(everything)["_level"])
+        # Levels rise while sources are clamped, and fall from the first source that its level does not fill.
+        .withColumn("_settled", F.max(F.when(F.col("_level") <= F.col("_fills_at"), F.col("_level"))).over(everything))
     )
     target = F.least(F.col("_cap"), F.coalesce(F.col("_settled") * F.col("_weight"), F.col("_cap")))
     return levels.select("source", "source_size", target.alias("target"))

@@ -254,3 +254,23 @@ def test_empty_tables(spark, no_docs):
     assert web_archives.archived_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.nearest_vectors(vectors, 20).count() == 0
+
+
+def test_targets_equal_step_by_step_sharing(spark):
+    """Sources of small mixes, many of them tied in size over weight, against clamping them one round at a time."""
+    rng = random.Random(8)
+    mixes = [[10, 20], [10, 20, 30], [0, 0], [7], [5, 0, 5]]
+    mixes += [[rng.choice([0, 1, 10, 20, 30, 60, 90, 1000]) for _ in range(rng.randrange(1, 8))] for _ in range(20)]
+    for sizes in mixes:
+        weights = [1 + i % 3 for i in range(len(sizes))]
+        expected, left, free = [0.0] * len(sizes), float(sum(sizes)), set(range(len(sizes)))
+        while free:
+            level = left / sum(weights[i] for i in free)
+            full = {i for i in free if level * weights[i] > 3 * sizes[i]}
+            for i in full or free:
+                expected[i] = 3.0 * sizes[i] if full else level * weights[i]
+            left -= sum(expected[i] for i in full)
+            free = free - full if full else set()
+        totals = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        found = {r.source: r.target for r in mixing.source_targets(totals.coalesce(1)).collect()}
+        assert [found[f"s{i}"] for i in range(len(sizes))] == pytest.approx(expected), sizes
