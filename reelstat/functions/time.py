@@ -22,6 +22,7 @@ def utc_year(seconds: Column | str) -> Column:
 
 
 def to_utc_naive(ts: Column | str) -> Column:
-    """A timestamp as zone-less UTC wall time (the dashboard import convention)."""
+    """A timestamp as UTC wall time without a zone, counted from 1970 so that no clock change can shift it."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+    seconds = F.unix_micros(c).cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(6,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -9,6 +9,7 @@ session's shared folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -50,14 +51,15 @@ class CoreRun:
         return f"{self.out}/{name}"
 
 
-def run_core_transform(spark: SparkSession, root: str, out: str | None = None) -> CoreRun:
+def run_core_transform(spark: SparkSession, root: str, out: str | None = None,
+                       frames: EnrichmentFrames | None = None) -> CoreRun:
     """Clean ratings, build the dimension, write fact, dimension and both summaries.
 
     The report counts what was written, so that repeated tasks count once.
     The written fact is aggregated once: its per-movie partials are written
     too and serve both summaries.
     """
-    f = EnrichmentFrames(spark, root)
+    f = frames or EnrichmentFrames(spark, root)
     run = CoreRun(out or run_dir(spark, "core"))
     # Without a shuffle every input task would write one small file per rating
     # year.  The rebalance hint shuffles by year once and lets AQE cut each
@@ -180,16 +182,17 @@ def reconcile_published(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_run(spark, run, target)
 
 
-def archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+def archive_ingest(spark: SparkSession, root: str, out: str | None = None,
+                   landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted archives' member lines and a report of every archive's checks.
 
     An archive is accepted when its digest matches its sidecar and every
     member passes its CRC with all four CSV members present.  Rejected
-    archives are written to the report with their reason.
+    archives are written to the report with their reason.  The files are those
+    of ``landed`` if given, else of the ``archive_files`` table.
     """
-    f = EnrichmentFrames(spark, root)
     out = out or run_dir(spark, "archives")
-    files_df = f.inputs.archive_files
+    files_df = EnrichmentFrames(spark, root).inputs.archive_files if landed is None else landed
     checks = (archives.verify_checksums(files_df).select("archive", F.col("passed").alias("digest_ok"))
               .join(archives.audit_archives(files_df).select("archive", F.col("passed").alias("members_ok"),
                                                              "damaged_members", "missing_required"),
@@ -216,22 +219,35 @@ def _member_fields(lines: DataFrame, member: str) -> DataFrame:
     return body.select("archive", csv_fields("line").alias("f"))
 
 
+def rating_records(lines: DataFrame) -> DataFrame:
+    f = F.col("f")
+    return _member_fields(lines, "ratings.csv").select(
+        "archive", F.get(f, 0).try_cast("long").alias("user_id"), F.get(f, 1).try_cast("long").alias("movie_id"),
+        F.get(f, 2).try_cast("double").alias("rating"), F.get(f, 3).try_cast("long").alias("rating_timestamp"))
+
+
+def movie_records(lines: DataFrame) -> DataFrame:
+    f = F.col("f")
+    return _member_fields(lines, "movies.csv").select(
+        "archive", F.get(f, 0).try_cast("long").alias("movie_id"), F.get(f, 1).alias("title"), F.get(f, 2).alias("genres"))
+
+
+def link_records(lines: DataFrame) -> DataFrame:
+    """Records of the links members; external ids stay text, and an empty one is NULL."""
+    f = F.col("f")
+    return _member_fields(lines, "links.csv").select(
+        "archive", F.get(f, 0).try_cast("long").alias("movie_id"), F.nullif(F.get(f, 1), F.lit("")).alias("imdb_id"),
+        F.nullif(F.get(f, 2), F.lit("")).alias("tmdb_id"))
+
+
 def archive_ratings_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed records of the ratings member of every accepted archive; unparsable fields are NULL."""
-    fields = _member_fields(archive_ingest(spark, root)[0], "ratings.csv")
-    f = F.col("f")
-    return fields.select("archive", F.get(f, 0).try_cast("long").alias("user_id"),
-                         F.get(f, 1).try_cast("long").alias("movie_id"),
-                         F.get(f, 2).try_cast("double").alias("rating"),
-                         F.get(f, 3).try_cast("long").alias("rating_timestamp"))
+    return rating_records(archive_ingest(spark, root)[0])
 
 
 def archive_movie_rows(spark: SparkSession, root: str) -> DataFrame:
     """Records of the movies member of every accepted archive; quoted titles stay whole, nothing is trimmed."""
-    fields = _member_fields(archive_ingest(spark, root)[0], "movies.csv")
-    f = F.col("f")
-    return fields.select("archive", F.get(f, 0).try_cast("long").alias("movie_id"),
-                         F.get(f, 1).alias("title"), F.get(f, 2).alias("genres"))
+    return movie_records(archive_ingest(spark, root)[0])
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
@@ -258,16 +274,23 @@ TSV_COLUMNS = ["tconst", "title_type", "primary_title", "original_title", "is_ad
                "runtime_minutes", "genres"]
 
 
-def catalog_tsv_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fields of the catalog extracts, split at every tab with quotes as plain characters."""
-    files_df = EnrichmentFrames(spark, root).inputs.archive_files
-    extracts = files_df.where(F.col("file_name").rlike(r"^title\.basics-.*\.tsv\.gz$"))
+SCORE_COLUMNS = ["tconst", "average_rating", "num_votes"]
+
+
+def extract_records(files_df: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+    """Fields of the gzip extracts ``<kind>-*.tsv.gz`` with a sound header, split at every tab."""
+    extracts = files_df.where(F.col("file_name").rlike(rf"^{re.escape(kind)}-.*\.tsv\.gz$"))
     good = archives.check_gzip_headers(extracts).where("passed").select("file_name")
     lines = archives.gzip_text_lines(extracts.join(good, "file_name", "left_semi"))
     fields = lines.where(F.col("line_no") > 1).select("file_name", F.split("line", "\t", -1).alias("f"))
     null_marker = "\\N"
     return fields.select("file_name", *[
-        F.when(F.get("f", i) != null_marker, F.get("f", i)).alias(name) for i, name in enumerate(TSV_COLUMNS)])
+        F.when(F.get("f", i) != null_marker, F.get("f", i)).alias(name) for i, name in enumerate(columns)])
+
+
+def catalog_tsv_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the catalog extracts, split at every tab with quotes as plain characters."""
+    return extract_records(EnrichmentFrames(spark, root).inputs.archive_files, "title.basics", TSV_COLUMNS)
 
 
 def box_office_ingest_job(spark: SparkSession, root: str, frames: EnrichmentFrames | None = None,

@@ -18,37 +18,19 @@ DASHBOARD_COLUMNS = {
     "release_year": ["release_year", "rated_movie_count", "movielens_rating_count", "movielens_average_rating",
                      "imdb_movie_count", "imdb_vote_count", "imdb_weighted_average_rating"],
     "genres": ["genre", "release_year", "rating_count", "movielens_average_rating"],
-    "box_office": ["rank", "web_title", "release_year", "worldwide_gross_usd", "source_url", "snapshot_at_utc",
-                   "movie_id", "movielens_title", "movielens_rating_count", "movielens_average_rating",
+    "box_office": ["page_id", "rank", "web_title", "release_year", "worldwide_gross_usd", "snapshot_at_utc", "movie_id",
+                   "movielens_title", "movielens_rating_count", "movielens_average_rating",
                    "imdb_vote_count", "imdb_average_rating"],
     "wikidata_movies": ["movie_id", "title", "release_year", "movielens_rating_count", "movielens_average_rating",
-                        "imdb_vote_count", "imdb_average_rating", "wikidata_id", "country_of_origin",
-                        "snapshot_at_utc"],
+                        "imdb_vote_count", "imdb_average_rating", "wikidata_id", "snapshot_at_utc"],
     "wikidata_countries": ["movie_id", "country", "movie_country_count", "movielens_rating_count",
                            "movielens_average_rating", "imdb_vote_count", "imdb_average_rating"],
-    "oscars_movies": ["ceremony_year", "film_title", "nomination_count", "win_count", "source_url",
-                      "snapshot_at_utc", "movie_id", "movielens_title", "release_year", "movielens_rating_count",
+    "oscars_movies": ["ceremony_year", "film_title", "nomination_count", "win_count", "snapshot_at_utc",
+                      "movie_id", "movielens_title", "release_year", "movielens_rating_count",
                       "movielens_average_rating", "imdb_vote_count", "imdb_average_rating"],
 }
 
 
-# Column order of the four core tables as they are served.
-SERVING_COLUMNS = {
-    "fact_ratings": ["user_id", "movie_id", "rating", "rating_timestamp", "rated_at", "rating_year"],
-    "genre_metrics": ["genre", "release_year", "rating_count", "average_rating"],
-    "dim_movies": ["movie_id", "title", "genres", "imdb_id", "tmdb_id", "tconst", "release_year",
-                   "runtime_minutes", "imdb_average_rating", "imdb_vote_count"],
-    "movie_metrics": ["movie_id", "title", "genres", "imdb_id", "tmdb_id", "tconst", "release_year",
-                      "runtime_minutes", "imdb_average_rating", "imdb_vote_count", "movielens_rating_count",
-                      "movielens_average_rating", "movielens_rating_stddev"],
-}
-
-
-def serving_columns(df: DataFrame, table: str) -> DataFrame:
-    """A core table in its served column order (names are snake_case from ingestion on)."""
-    return df.select(*SERVING_COLUMNS[table])
-
-
 def register_views(views: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None) -> list[str]:
     """Register the core views, and the enrichment views only when all enrichment tables exist.
 

@@ -197,12 +197,11 @@ def _gzip_lines(batches):
                     for part in parts:
                         no += 1
                         rows.append((name, no, part.decode("utf-8", errors="replace")))
+                        if len(rows) >= LINE_BATCH:
+                            yield pd.DataFrame(rows, columns=cols)
+                            rows = []
                 if rest:
-                    no += 1
-                    rows.append((name, no, rest.decode("utf-8", errors="replace")))
-                if len(rows) >= LINE_BATCH:
-                    yield pd.DataFrame(rows, columns=cols)
-                    rows = []
+                    rows.append((name, no + 1, rest.decode("utf-8", errors="replace")))
         if rows:
             yield pd.DataFrame(rows, columns=cols)
 

@@ -46,12 +46,12 @@ def test_register_views_needs_all_enrichment_tables(spark):
 
 
 def test_dashboard_table_drops_zone(spark):
-    df = spark.sql("SELECT 1 AS rank, 'a' AS web_title, 2000 AS release_year, 5L AS worldwide_gross_usd, "
+    df = spark.sql("SELECT 7L AS page_id, 1 AS rank, 'a' AS web_title, 2000 AS release_year, 5L AS worldwide_gross_usd, "
                    "'u' AS source_url, TIMESTAMP'2025-01-01 10:00:00' AS snapshot_at_utc, NULL AS movie_id, "
                    "NULL AS movielens_title, NULL AS movielens_rating_count, NULL AS movielens_average_rating, "
                    "NULL AS imdb_vote_count, NULL AS imdb_average_rating, 'x' AS extra")
     out = views.dashboard_table(df, "box_office")
-    assert "extra" not in out.columns
+    assert "extra" not in out.columns and "source_url" not in out.columns and "page_id" in out.columns
     assert dict(out.dtypes)["snapshot_at_utc"] == "timestamp_ntz"
 
 
