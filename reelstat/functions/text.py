@@ -35,16 +35,6 @@ def whole_int(text: ColumnOrName) -> Column:
     return F.when(c.rlike(WHOLE_INT_PATTERN), F.trim(c).try_cast("int"))
 
 
-def whole_long(text: ColumnOrName) -> Column:
-    c = _col(text)
-    return F.when(c.rlike(WHOLE_INT_PATTERN), F.trim(c).try_cast("long"))
-
-
-def to_flag(text: ColumnOrName) -> Column:
-    """True exactly when the text is '1'."""
-    return F.coalesce(_col(text) == F.lit("1"), F.lit(False))
-
-
 def title_year(title: ColumnOrName) -> Column:
     """The four digits in brackets that end a title (white space after them aside), else NULL."""
     ending = F.right(F.regexp_replace(_col(title), r"\s+\z", ""), F.lit(6))
@@ -66,6 +56,17 @@ def title_key(title: ColumnOrName) -> Column:
     return key_text(F.regexp_replace(_col(title), KEY_YEAR_SUFFIX, ""))
 
 
+def loose_key(title: ColumnOrName) -> Column:
+    """Key text without an article before the title or, after a comma, behind it."""
+    bare = F.regexp_replace(_col(title), r"(?i)\A(?:the|an?) ", "")
+    return key_text(F.regexp_replace(bare, r"(?i), (?:the|an?)\z", ""))
+
+
+def loose_title_key(title: ColumnOrName) -> Column:
+    """The loose key of a catalog title: drop a final ' (YYYY)', then loose_key."""
+    return loose_key(F.regexp_replace(_col(title), KEY_YEAR_SUFFIX, ""))
+
+
 def split_list(text: ColumnOrName, sep: str) -> Column:
     """Delimited text to an array; every separator splits, empty pieces kept."""
     import re as _re

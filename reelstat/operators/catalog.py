@@ -107,8 +107,3 @@ def genre_metrics_from_partials(partials: DataFrame, genres: DataFrame) -> DataF
 def genre_metrics(fact: DataFrame, genres: DataFrame) -> DataFrame:
     """Number and mean of ratings per genre and release year (NULL year is a group)."""
     return genre_metrics_from_partials(movie_partials(fact), genres)
-
-
-def movie_stats_and_partials(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    partials = movie_partials(fact)
-    return rating_stats_from_partials(partials), partials

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelstat.functions import key_text, null_safe_key, title_key
+from reelstat.functions import key_text, loose_key, loose_title_key, null_safe_key, title_key
 
 RATING_COLUMNS = ["movielens_rating_count", "movielens_average_rating", "imdb_vote_count", "imdb_average_rating"]
 AWARD_MATCH_FROM = 1980  # first ceremony year that is matched to the catalog
 AWARD_RELEASE_LAG = 1    # a film is honoured at the ceremony one year after release
+YEARS_APART = 1          # how far the year of a suggested movie may lie from the one wanted
 
 
 def title_candidates(metrics: DataFrame) -> DataFrame:
@@ -103,3 +104,27 @@ def never_nominated(movies: DataFrame, film_years: DataFrame) -> DataFrame:
     """Movies whose id is not among the matched nominees (anti-join, not NOT IN)."""
     nominated = film_years.where(F.col("movie_id").isNotNull()).select("movie_id")
     return movies.join(nominated, "movie_id", "left_anti")
+
+
+def unmatched_titles(box_office: DataFrame, film_years: DataFrame) -> DataFrame:
+    """``source, title, wanted_year, source_rows``: the films of both sources that matched no movie."""
+    web = box_office.where("movie_id is null").select(
+        F.lit("box_office").alias("source"), F.col("web_title").alias("title"), F.col("release_year").alias("wanted_year"))
+    awards = film_years.where(F.col("movie_id").isNull() & (F.col("ceremony_year") >= AWARD_MATCH_FROM)).select(
+        F.lit("oscars").alias("source"), F.col("film_title").alias("title"),
+        (F.col("ceremony_year") - AWARD_RELEASE_LAG).alias("wanted_year"))
+    return web.union(awards).groupBy("source", "title", "wanted_year").agg(F.count("*").alias("source_rows"))
+
+
+def suggest_matches(unmatched: DataFrame, dim: DataFrame) -> DataFrame:
+    """Movies with the same loose title key, released at most a year from the one wanted.
+
+    Each wanted title asks for every year that would do, so the search is an
+    equi-join on key and year: a common key is spread by year, and no title is
+    compared with movies of other years.
+    """
+    asked = unmatched.withColumn("key", loose_key("title")).withColumn("release_year", F.explode(F.sequence(
+        F.col("wanted_year") - YEARS_APART, F.col("wanted_year") + YEARS_APART))).where("key != ''")
+    movies = dim.select("movie_id", F.col("title").alias("movie_title"), "release_year", loose_title_key("title").alias("key"))
+    return asked.join(movies, ["key", "release_year"]).select(
+        "source", "title", "wanted_year", "movie_id", "movie_title", "release_year", "source_rows")

@@ -65,11 +65,15 @@ def top_countries(countries: DataFrame, n: int = 15) -> DataFrame:
 
 
 def keep_top_groups(df: DataFrame, key: str, measure, n: int) -> DataFrame:
-    """Rows whose ``key`` is among the ``n`` keys with the largest ``measure`` (ties at the edge kept).
+    """Rows whose ``key`` has fewer than ``n`` keys with a larger ``measure``, so all keys tied at the edge stay.
 
-    ``measure`` is an aggregate Column; the per-key table is aggregated first
-    and the rows are kept with a semi-join, so no row leaves its partition.
+    ``measure`` is an aggregate Column.  NULL keys form one group, and a NULL
+    measure is smaller than any other.  The ``n``-th largest measure comes from
+    a top-n of each partition, and the rows are kept with a semi-join.
     """
-    per_key = df.groupBy(key).agg(measure.alias("_m"))
-    top = per_key.withColumn("_r", F.rank().over(Window.orderBy(F.col("_m").desc()))).where(F.col("_r") <= n)
-    return df.join(top.select(key), key, "left_semi")
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(measure.alias("_m"))
+    largest = per_key.orderBy(F.desc_nulls_last("_m")).limit(n)
+    # With fewer than n measures there is no edge, and everything stays.
+    edge = largest.agg(F.when(F.count("_m") == n, F.min("_m"))).scalar()
+    top = per_key.where(F.coalesce(F.col("_m") >= edge, edge.isNull()))
+    return df.join(top, F.col(key).eqNullSafe(F.col("_key")), "left_semi")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelstat.operators import awards as award_ops, box_office as box_ops, lookup, matching
+from reelstat.operators import awards as award_ops, box_office as box_ops, lookup, matching, ranking
 from reelstat.plans.core import CORE_CTES, CoreFrames
 from reelstat.session import materialize, remove_made
 from reelstat.sources import archives, award_files, html_tables
@@ -267,6 +267,18 @@ def never_nominated(spark: SparkSession, root: str) -> DataFrame:
     return EnrichmentFrames(spark, root).never_nominated
 
 
+def suggest_title_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog movies that unmatched top-grossing and award films probably mean, for a person to confirm."""
+    f = EnrichmentFrames(spark, root)
+    return matching.suggest_matches(matching.unmatched_titles(f.box_office, f.oscars_movies), f.metrics)
+
+
+def leading_country_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The movies of the 15 countries with the most movies, one row per movie and country."""
+    return ranking.keep_top_groups(EnrichmentFrames(spark, root).wikidata_countries, "country",
+                                   F.count_distinct("movie_id"), 15)
+
+
 def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
     """Archive MD5 against its sidecar digest."""
     return archives.verify_checksums(CoreFrames(spark, root).inputs.archive_files)
@@ -329,14 +341,6 @@ LOOKUP_CTES = CORE_CTES + r"""
     FROM (SELECT imdb_id, unnest(string_split(country_of_origin, ';')) AS piece
           FROM api_films WHERE country_of_origin IS NOT NULL)
     WHERE trim(piece, ' ') <> ''
-), wikidata_movies AS (
-    SELECT m.movie_id, m.title, m.release_year, m.movielens_rating_count, m.movielens_average_rating,
-           m.imdb_vote_count, m.imdb_average_rating, r.wikidata_id, r.country_of_origin, r.snapshot_at_utc
-    FROM metrics m LEFT JOIN rollup r ON r.imdb_id = m.tconst
-), wikidata_countries AS (
-    SELECT m.movie_id, c.country, count(*) OVER (PARTITION BY m.movie_id) AS movie_country_count,
-           m.movielens_rating_count, m.movielens_average_rating, m.imdb_vote_count, m.imdb_average_rating
-    FROM metrics m JOIN movie_countries c ON c.imdb_id = m.tconst
 )
 """
 
@@ -366,5 +370,3 @@ FROM lookup_responses r LEFT JOIN requests q USING (file_name) LEFT JOIN per_fil
 API_WIKIDATA_FILMS_SQL = LOOKUP_CTES + "SELECT * FROM api_films"
 WIKIDATA_ROLLUP_SQL = LOOKUP_CTES + "SELECT * FROM rollup"
 MOVIE_COUNTRIES_SQL = LOOKUP_CTES + "SELECT * FROM movie_countries"
-WIKIDATA_MOVIES_SQL = LOOKUP_CTES + "SELECT * FROM wikidata_movies"
-WIKIDATA_COUNTRIES_SQL = LOOKUP_CTES + "SELECT * FROM wikidata_countries"

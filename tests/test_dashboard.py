@@ -11,11 +11,8 @@ CASES = [
     (dashboard.year_trend, dashboard.YEAR_TREND_SQL),
     (dashboard.genre_ranking, dashboard.GENRE_RANKING_SQL),
     (dashboard.scale_comparison, dashboard.SCALE_COMPARISON_SQL),
-    (dashboard.country_table, dashboard.COUNTRY_TABLE_SQL),
-    (dashboard.lookup_coverage, dashboard.LOOKUP_COVERAGE_SQL),
     (dashboard.top_movies, dashboard.TOP_MOVIES_SQL),
     (dashboard.busiest_genre_years, dashboard.BUSIEST_GENRE_YEARS_SQL),
-    (dashboard.top_countries, dashboard.TOP_COUNTRIES_SQL),
 ]
 
 
@@ -32,10 +29,14 @@ BOUNDED = [
                sum(movielens_average_rating * rating_count) / nullif(sum(rating_count), 0) AS genre_mean
         FROM genres_view WHERE release_year BETWEEN 1990 AND 2009 GROUP BY genre"""),
     (lambda f: measures.year_trend(f.release_years, 1990, 2009),
-     """SELECT release_year, movielens_rating_count AS year_rating_count,
-               CASE WHEN movielens_rating_count >= 1000 THEN 2 * movielens_average_rating END AS year_mean_on_ten,
-               CASE WHEN imdb_vote_count >= 1000 THEN imdb_weighted_average_rating END AS year_imdb_mean
-        FROM release_year_summary WHERE release_year BETWEEN 1990 AND 2009"""),
+     """SELECT release_year, ratings AS year_rating_count,
+               CASE WHEN ratings >= 1000 THEN 2 * stars / ratings END AS year_mean_on_ten,
+               CASE WHEN votes >= 1000 THEN points / votes END AS year_imdb_mean
+        FROM (SELECT release_year, CAST(coalesce(sum(movielens_rating_count), 0) AS BIGINT) AS ratings,
+                     sum(movielens_rating_count * movielens_average_rating) AS stars,
+                     sum(imdb_vote_count) AS votes, sum(imdb_vote_count * imdb_average_rating) AS points
+              FROM movies_view GROUP BY release_year)
+        WHERE release_year BETWEEN 1990 AND 2009"""),
     (lambda f: measures.movie_means(f.movies_view, 1990, 2009),
      """SELECT count(*) AS movie_count, CAST(coalesce(sum(movielens_rating_count), 0) AS BIGINT) AS movie_ratings,
                CAST(coalesce(sum(imdb_vote_count), 0) AS BIGINT) AS movie_votes,

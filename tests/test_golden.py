@@ -111,8 +111,10 @@ def test_lookup_views(golden):
     assert movies[1] == ("Q10; Q9", "France; France; Italy")
     assert movies[2] == ("Q2", None)
     assert movies[3] == movies[4] == movies[5] == (None, None)
-    assert sorted((r.movie_id, r.country, r.movie_country_count) for r in golden.wikidata_countries.collect()) == [
-        (1, "France", 2), (1, "Italy", 2)]
+    first = golden.wikidata_movies.where("movie_id = 1").drop("country_of_origin", "snapshot_at_utc").first()
+    assert tuple(first) == (1, "Red Harbor (1995)", 1996, 2, 4.5, 3000, 8.0, "Q10; Q9")
+    assert sorted(tuple(r) for r in golden.wikidata_countries.collect()) == [
+        (1, "France", 2, 2, 4.5, 3000, 8.0), (1, "Italy", 2, 2, 4.5, 3000, 8.0)]
 
 
 def test_awards(golden):

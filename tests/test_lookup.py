@@ -14,8 +14,6 @@ CASES = [
     (enrichment.api_wikidata_films, enrichment.API_WIKIDATA_FILMS_SQL),
     (enrichment.wikidata_rollup, enrichment.WIKIDATA_ROLLUP_SQL),
     (enrichment.movie_countries, enrichment.MOVIE_COUNTRIES_SQL),
-    (enrichment.wikidata_movies, enrichment.WIKIDATA_MOVIES_SQL),
-    (enrichment.wikidata_countries, enrichment.WIKIDATA_COUNTRIES_SQL),
 ]
 
 

@@ -21,6 +21,9 @@ CASES = [
     (dashboard.recent_award_films, dashboard.RECENT_AWARD_FILMS_SQL),
     (dashboard.most_awarded, dashboard.MOST_AWARDED_SQL),
     (dashboard.kpi_cards, dashboard.KPI_CARDS_SQL),
+    (dashboard.country_table, dashboard.COUNTRY_TABLE_SQL),
+    (dashboard.lookup_coverage, dashboard.LOOKUP_COVERAGE_SQL),
+    (dashboard.top_countries, dashboard.TOP_COUNTRIES_SQL),
 ]
 
 _cache = {}
@@ -32,7 +35,8 @@ def parsed_duck(spark, scale):
         con = duck(root)
         f = EnrichmentFrames(spark, root)
         for name, df in (("box_office", f.box_office), ("oscars_movies", f.oscars_movies),
-                         ("never_nominated", f.never_nominated),
+                         ("never_nominated", f.never_nominated), ("wikidata_movies", f.wikidata_movies),
+                         ("wikidata_countries", f.wikidata_countries),
                          ("catalog_overview", views.catalog_overview(f.metrics))):
             pdf = df.toPandas()
             for c in {"snapshot_at_utc"} & set(pdf.columns):
@@ -68,3 +72,21 @@ def test_only_movies_alone_with_key_and_year_match(spark):
     assert unique == {("redharbor", 1995, 1), ("twin", 2004, 4), (None, 1990, 6)}
     shared = {r.movie_id: (r.title_key, r.match_count) for r in matching.title_candidates(metrics).collect()}
     assert shared == {1: ("redharbor", 1), 2: ("twin", 2), 3: ("twin", 2), 4: ("twin", 1), 5: ("lost", 1), 6: (None, 1)}
+
+
+def test_suggestions_for_unmatched_films(spark):
+    """Films and movies made up for the test; article, case and year differ from the catalog's."""
+    box = spark.createDataFrame([("THE RED HARBOR", 1996, None), ("THE RED HARBOR", 1996, None), ("Red Harbor, a", 1998, None),
+                                 ("Found", 1996, 5), ("\u6f22\u5b57", 1996, None), (None, 1996, None), ("Red Harbor", None, None)],
+                                "web_title string, release_year int, movie_id long")
+    awards = spark.createDataFrame([("An Old, The", 1981, None), ("Old", 1979, None), ("Theory", 1981, None)],
+                                   "film_title string, ceremony_year int, movie_id long")
+    unmatched = matching.unmatched_titles(box, awards)
+    movies = spark.createDataFrame(
+        [(1, "Red Harbor, The (1995)", 1995), (2, "A red harbor! (1997)", 1997), (3, "Red Harbor (1990)", 1990), (4, "Old (1980)", 1981),
+         (5, "Ory", 1980), (6, "\u6f22\u5b57", 1996), (7, "Red Harbor", None), (8, None, 1996)],
+        "movie_id long, title string, release_year int")
+    found = {(r.source, r.title, r.wanted_year, r.movie_id, r.source_rows)
+             for r in matching.suggest_matches(unmatched, movies).collect()}
+    assert found == {("box_office", "THE RED HARBOR", 1996, 1, 2), ("box_office", "THE RED HARBOR", 1996, 2, 2),
+                     ("box_office", "Red Harbor, a", 1998, 2, 1), ("oscars", "An Old, The", 1980, 4, 1)}
