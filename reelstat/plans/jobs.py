@@ -119,18 +119,23 @@ def serving_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return files.read_bulk_csv(spark, path, METRICS_SCHEMA)
 
 
+def stage_core(spark: SparkSession, root: str, target: str) -> CoreRun:
+    """Run the core transform into a new version under ``target`` that no reader sees yet."""
+    return run_core_transform(spark, root, published.version_path(target, uuid.uuid4().hex))
+
+
 def publish_core(spark: SparkSession, run: CoreRun, target: str) -> str:
-    """Publish the four core tables and the four core views as one version."""
-    fact = files.read_table_at(spark, run.path("fact_ratings"))
-    dim = files.read_table_at(spark, run.path("dim_movies"))
+    """Add the four core views to a staged run and switch readers to its tables and views at once."""
     metrics = files.read_table_at(spark, run.path("movie_metrics"))
     genre = files.read_table_at(spark, run.path("genre_metrics"))
-    frames = {
-        "fact_ratings": fact, "dim_movies": dim, "movie_metrics": metrics, "genre_metrics": genre,
+    for name, view in {
         "overview": views.catalog_overview(metrics), "movies": views.movies_view(metrics),
         "release_year": views.release_year_summary(metrics), "genres": views.genres_view(genre),
-    }
-    return published.publish(frames, target, {"fact_ratings": ["rating_year"]})
+    }.items():
+        files.write_table(view, run.path(name))
+    version = run.out.rpartition("/v=")[2]
+    published.switch_to(spark, target, version)
+    return version
 
 
 def publish_core_jdbc(spark: SparkSession, run: CoreRun, url: str, properties: dict | None = None) -> None:
@@ -148,8 +153,8 @@ def publish_core_jdbc(spark: SparkSession, run: CoreRun, url: str, properties: d
 
 def publish_core_tables(spark: SparkSession, root: str) -> DataFrame:
     """Run the core transform, publish tables and views together, and list what is published."""
-    run = run_core_transform(spark, root)
     target = output_dir(spark, "serving")
+    run = stage_core(spark, root, target)
     version = publish_core(spark, run, target)
     names = ["fact_ratings", "dim_movies", "movie_metrics", "genre_metrics", "overview", "movies",
              "release_year", "genres"]
@@ -176,8 +181,8 @@ def reconcile_run(spark: SparkSession, run: CoreRun, target: str | None = None)
 
 def reconcile_published(spark: SparkSession, root: str) -> DataFrame:
     """Run, publish and reconcile the core tables; the rows are the result (see ``enforce``)."""
-    run = run_core_transform(spark, root)
     target = output_dir(spark, "serving")
+    run = stage_core(spark, root, target)
     publish_core(spark, run, target)
     return reconcile_run(spark, run, target)
 
@@ -324,6 +329,8 @@ def lookup_refresh(spark: SparkSession, root: str, out: str | None = None,
                    frames: EnrichmentFrames | None = None) -> dict[str, str]:
     f = frames or EnrichmentFrames(spark, root)
     out = out or output_dir(spark, "lookup")
+    if f.api_films.isEmpty():
+        raise JobFailed("the lookup answers hold no accepted binding; the published table stays as it was")
     version = published.publish({"resume_batches": f.missing_batches,
                                  "quarantine": quarantined_bindings(f.bindings, f.batch_plan),
                                  "api_wikidata_films": f.api_films}, out)
@@ -334,10 +341,7 @@ def lookup_refresh(spark: SparkSession, root: str, out: str | None = None,
 def lookup_refresh_job(spark: SparkSession, root: str, frames: EnrichmentFrames | None = None) -> DataFrame:
     """Rebuild the id-lookup table from landed answers; list unlanded batches; quarantine bad bindings."""
     paths = lookup_refresh(spark, root, frames=frames)
-    api = files.read_table_at(spark, paths["api"])
-    if api.limit(1).count() == 0:
-        raise JobFailed("the lookup answers hold no accepted binding")
-    return api
+    return files.read_table_at(spark, paths["api"])
 
 
 EXPORT_BOX_SCHEMA = T.StructType([
@@ -417,8 +421,8 @@ def enrichment_publish(spark: SparkSession, root: str, target: str,
               "box_office": f.box_office, "wikidata_movies": f.wikidata_movies,
               "wikidata_countries": f.wikidata_countries, "oscars_movies": f.oscars_movies,
               "award_details": f.award_details}
-    published.publish(frames, target)
     files.write_report(report, f"{out}/enrichment_report")
+    published.publish(frames, target)
     return spark.read.schema(report.schema).json(f"{out}/enrichment_report")
 
 
@@ -453,7 +457,8 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     frames = EnrichmentFrames(spark, root)
     record("archive_checks", lambda: archive_ingest(spark, root)[1].where(~F.col("accepted")).count())
     state: dict = {}
-    core_ok = record("core_transform", lambda: state.setdefault("run", run_core_transform(spark, root)).counts)
+    target = output_dir(spark, "serving")
+    core_ok = record("core_transform", lambda: state.setdefault("run", stage_core(spark, root, target)).counts)
     published_ok = False
     if core_ok:
         run = state["run"]
@@ -461,7 +466,6 @@ def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
         gate = quality.quality_gate(core_report(spark, run),
                                     quality.expected_counts(frames.raw_ratings, frames.inputs.titles))
         if record("quality_gate", lambda: quality.enforce(gate, "quality gate").count()):
-            target = output_dir(spark, "serving")
             published_ok = record("publish_core", lambda: publish_core(spark, run, target))
             if published_ok:
                 record("reconcile", lambda: quality.enforce(reconcile_run(spark, run, target), "reconcile").count())

@@ -17,7 +17,7 @@ from reelstat.sinks.files import _hadoop, _replace, write_table
 POINTER = "_CURRENT"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     jvm, conf = _hadoop(spark)
     p = jvm.org.apache.hadoop.fs.Path(path)
     out = p.getFileSystem(conf).create(p, True)
@@ -27,7 +27,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     jvm, conf = _hadoop(spark)
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
@@ -42,7 +42,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
-    return _read_text(spark, f"{target.rstrip('/')}/{POINTER}")
+    return read_text(spark, f"{target.rstrip('/')}/{POINTER}")
 
 
 def version_path(target: str, version: str) -> str:
@@ -52,7 +52,7 @@ def version_path(target: str, version: str) -> str:
 def switch_to(spark: SparkSession, target: str, version: str) -> None:
     """Make a version whose tables are all written the current one."""
     staged_pointer = f"{target.rstrip('/')}/_pointer-{version}"
-    _write_text(spark, staged_pointer, version)
+    write_text(spark, staged_pointer, version)
     _replace(spark, staged_pointer, f"{target.rstrip('/')}/{POINTER}")
 
 

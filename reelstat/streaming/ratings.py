@@ -9,6 +9,7 @@ query resumes where it left off without losing or repeating rows.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
@@ -73,9 +74,31 @@ def start_stats_stream(stream: DataFrame, out: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _source_files(spark: SparkSession, source: str) -> dict[str, list[int]]:
+    """Length and time of every file at or below a path."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(source)
+    listing = path.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = {}
+    while listing.hasNext():
+        file = listing.next()
+        found[file.getPath().toString()] = [file.getLen(), file.getModificationTime()]
+    return found
+
+
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
-    """Where a stream over ``source`` keeps its output and progress; a later call continues there."""
-    return f"{output_dir(spark, name)}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    """Where a stream over ``source`` keeps its output and progress; a later call continues there.
+
+    Files may be added.  If a file that an earlier call saw is gone or has
+    changed, the earlier result no longer holds, and the stream begins anew in
+    another folder.
+    """
+    base = f"{output_dir(spark, name)}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    seen = json.loads(published.read_text(spark, f"{base}/_SOURCE") or '{"start": 0, "files": {}}')
+    files = _source_files(spark, source)
+    start = seen["start"] + any(files.get(path) != file for path, file in seen["files"].items())
+    published.write_text(spark, f"{base}/_SOURCE", json.dumps({"start": start, "files": files}))
+    return f"{base}/{start}"
 
 
 def stream_rating_fact(spark: SparkSession, root: str) -> DataFrame:
