@@ -7,36 +7,47 @@ to the sources' target weights and dealt into shards of equal size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.llm import decontamination, language, mixing, near_duplicates, sharding
-from reelstat.session import materialize
+from reelstat.session import materialize, recording, remove_made
 from reelstat.sources.tables import read_table
 
+#: Intermediate tables of the latest stage.  Its result still reads them until it is written, so the next stage removes them.
+_made: list[str] = []
+
+
+def _stage(operator: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    remove_made(docs.sparkSession, _made)
+    with recording(_made):
+        return operator(docs)
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text belongs to a language that the corpus labels."""
-    return language.known_language_rows(docs, language.fit_languages(docs))
+    return _stage(lambda rows: language.known_language_rows(rows, language.fit_languages(rows)), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.one_per_group(docs)
+    return _stage(near_duplicates.one_per_group, docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that benchmark passages do not contaminate."""
-    return decontamination.clean_documents(docs, read_table(spark, root, "benchmark"))
+    return _stage(lambda rows: decontamination.clean_documents(rows, read_table(spark, root, "benchmark")), docs)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as their source's share of the mix asks."""
-    return mixing.repeat_to_mix(docs)
+    return _stage(mixing.repeat_to_mix, docs)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The mix with the shard of each row."""
-    return sharding.add_shard(docs)
+    return _stage(sharding.add_shard, docs)
 
 
 STAGES = [
@@ -49,7 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over ``documents``; each one's rows are written before the next begins."""
+    """All stages over ``documents``; each one's rows are written before the next begins.
+
+    A stage must be written before the next one is called, as its intermediate
+    tables go then.
+    """
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, root), name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +77,19 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+_recorded: list[list] = []
+
+
+@contextmanager
+def recording(made: list):
+    """Inside the block, every table that ``materialize`` writes is also noted in ``made``, for ``remove_made``."""
+    _recorded.append(made)
+    try:
+        yield made
+    finally:
+        _recorded.pop()
+
+
 def materialize(df, name: str = "materialized", made: list | None = None):
     """Write ``df`` as a Parquet table below the shared folder and return a frame reading it.
 
@@ -87,8 +101,8 @@ def materialize(df, name: str = "materialized", made: list | None = None):
     """
     path = run_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    if made is not None:
-        made.append(path)
+    for notes in (*_recorded, *([] if made is None else [made])):
+        notes.append(path)
     return df.sparkSession.read.parquet(path)
 
 
