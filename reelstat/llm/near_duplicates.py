@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelstat.llm.wordhash import WordHasher, mix, text_bytes
-from reelstat.session import materialize
+from reelstat.session import materialize, recording, remove_made
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -180,8 +180,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The full shingle set of each ``node`` of ``wanted``, made anew from its text."""
     wanted = materialize(nodes.join(wanted, "node", "left_semi").select("node", "text_key"), "texts_compared")
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
-    texts = texts.groupBy("node").agg(F.min("text").alias("text"))
+    # Copies are dropped before the only shuffle of texts, which also serves the join.
+    texts = docs.groupBy(F.xxhash64("text").alias("text_key")).agg(F.min("text").alias("text")).join(wanted, "text_key")
     return materialize(texts.mapInArrow(_shingle_sets, "node binary, shingles binary"), "shingle_sets")
 
 
@@ -304,12 +304,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes, "shingle_classes")
-    leaves = forest_leaves(nodes)
-    pairs = materialize(plausible_pairs(candidate_pairs(leaves), nodes), "plausible_pairs")
-    roots = connected_components(confirmed_links(pairs, nodes, docs))
-    more = materialize(remaining_links(leaves, roots, nodes, docs), "remaining_links")
-    if not more.isEmpty():
-        roots = connected_components(more.union(roots.select("root", "node")))
+    forest, passing, spark = [], [], docs.sparkSession
+    with recording(forest):
+        leaves = forest_leaves(nodes)
+    with recording(passing):
+        pairs = materialize(plausible_pairs(candidate_pairs(leaves), nodes), "plausible_pairs")
+        roots = connected_components(confirmed_links(pairs, nodes, docs))
+    roots = materialize(roots, "roots")
+    remove_made(spark, passing)
+    with recording(passing):
+        more = materialize(remaining_links(leaves, roots, nodes, docs), "remaining_links")
+        joined = None if more.isEmpty() else connected_components(more.union(roots.select("root", "node")))
+    roots = roots if joined is None else materialize(joined, "roots")
+    remove_made(spark, forest + passing)
     rooted = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_doc")
     smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     members = rooted.join(smallest, "root").select("node", "component_id", "root")
