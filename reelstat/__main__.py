@@ -10,24 +10,24 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from reelstat.plans import checks, core, dashboard, enrichment, jobs
+from reelstat.plans import checks, core, dashboard, dashboard_import, enrichment, jobs, landed, recommendations
 from reelstat.session import build_session
 from reelstat.streaming import ratings as streaming
 
 #: Queries whose rows decide whether a run was good: the command fails after writing them.
 GATES = {"core_quality_gate": "not passed", "reconcile_published": "not passed", "full_refresh_job": "status = 'failed'"}
-MODULES = (core, enrichment, dashboard, checks, jobs, streaming)
+MODULES = (core, enrichment, dashboard, checks, jobs, landed, dashboard_import, recommendations, streaming)
 
 
 def available() -> dict:
-    """Public functions of the plan modules that take (spark, root)."""
+    """Public functions of the plan modules that need only (spark, root)."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = inspect.signature(fn).parameters.values()
+            if [p.name for p in params if p.default is p.empty] == ["spark", "root"]:
                 found[name] = fn
     return found
 
