@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -37,6 +38,8 @@ _GROUP_CHARS = 1 << 20
 _WORDS_KEPT = 400_000
 #: Largest number of ids in one file, short of a single longer document.
 FILE_IDS = 1 << 25
+#: Ranks are packed and unpacked in pieces of this many, a multiple of four.
+PIECE_IDS = 1 << 20
 _LENGTHS = np.array([[(byte >> (2 * i)) & 3 for i in range(4)] for byte in range(256)], dtype=np.uint8) + 1
 
 
@@ -59,6 +62,44 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
+class Packer:
+    """Packs arrays of ranks that follow each other, holding few of them unpacked."""
+
+    def __init__(self) -> None:
+        self.control, self.data, self.waiting, self.held = [], [], [], 0
+
+    def add(self, ranks: np.ndarray) -> None:
+        self.waiting.append(ranks)
+        self.held += len(ranks)
+        if self.held >= PIECE_IDS:
+            # A control byte holds four ranks, so up to three wait for the next piece.
+            self._pack(self.held - self.held % 4)
+
+    def _pack(self, count: int) -> None:
+        ranks = np.concatenate(self.waiting)
+        for start in range(0, count, PIECE_IDS):
+            control, data = pack(ranks[start:min(start + PIECE_IDS, count)])
+            self.control.append(control)
+            self.data.append(data)
+        self.waiting, self.held = [ranks[count:].copy()], self.held - count
+
+    def finish(self) -> tuple[list[bytes], list[bytes]]:
+        """Control bytes and data bytes of all ranks, each in pieces."""
+        if self.held:
+            self._pack(self.held)
+        return self.control, self.data
+
+
+def unpack_pieces(control: bytes, data: bytes, count: int) -> Iterator[np.ndarray]:
+    """The same ranks as ``unpack``, up to ``PIECE_IDS`` at a time."""
+    used = 0
+    for start in range(0, count, PIECE_IDS):
+        part, size = control[start // 4:(start + PIECE_IDS) // 4], min(PIECE_IDS, count - start)
+        end = used + int(_LENGTHS[np.frombuffer(part, dtype=np.uint8)].ravel()[:size].sum())
+        yield unpack(part, data[used:end], size)
+        used = end
+
+
 class WordTokenizer:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word only once.
 
@@ -106,6 +147,12 @@ class WordTokenizer:
         return found
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(vocabulary: bytes) -> WordTokenizer:
+    """The tokenizer of this process; the tasks that it runs share it and the words it knows."""
+    return WordTokenizer(vocabulary)
+
+
 def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
     """``doc_id, ids``: the token ids of each whole text as little-endian numbers, ``end_id`` last.
 
@@ -114,7 +161,7 @@ def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
     kind = id_type(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = worker_tokenizer(vocabulary)
         for batch in batches:
             texts, start, size = batch.column("text").to_pylist(), 0, 0
             for end, text in enumerate(texts, 1):
@@ -173,28 +220,29 @@ def write_token_files(tokens: DataFrame, folder: str, order: np.ndarray, kind: s
         system, base = open_folder(folder)
         system.create_dir(base, recursive=True)
         part, piece = TaskContext.get().partitionId(), 0
-        docs, arrays, total = [], [], 0
+        docs, counts, packer, total = [], [], Packer(), 0
 
         def flush() -> pa.RecordBatch:
             path = f"{base}/{part:06d}-{piece:06d}-{uuid.uuid4().hex}.rtok"
-            control, data = pack(np.concatenate(arrays))
+            control, data = packer.finish()
             ids = np.array([0 if d is None else d for d in docs], dtype="<i8")
             with system.open_output_stream(path) as out:
-                out.write(MAGIC + np.array([len(docs), total, len(data)], dtype="<i8").tobytes())
-                out.write(ids.tobytes() + np.array([len(a) for a in arrays], dtype="<i8").tobytes())
-                out.write(control)
-                out.write(data)
+                out.write(MAGIC + np.array([len(docs), total, sum(map(len, data))], dtype="<i8").tobytes())
+                out.write(ids.tobytes() + np.array(counts, dtype="<i8").tobytes())
+                for section in (*control, *data):
+                    out.write(section)
             return pa.record_batch([pa.array([v]) for v in (path, part, piece, len(docs), total)],
                                    names=["path", "part", "piece", "n_docs", "n_ids"])
 
         for batch in batches:
             for doc_id, n_ids, *packed in zip(*(column.to_pylist() for column in batch.columns)):
                 docs.append(doc_id)
-                arrays.append(unpack(*packed, n_ids))
-                total += len(arrays[-1])
+                counts.append(n_ids)
+                packer.add(unpack(*packed, n_ids))
+                total += n_ids
                 if total >= FILE_IDS:
                     yield flush()
-                    piece, docs, arrays, total = piece + 1, [], [], 0
+                    piece, docs, counts, packer, total = piece + 1, [], [], Packer(), 0
         if docs:
             yield flush()
 
@@ -221,9 +269,15 @@ def read_token_files(files: DataFrame, folder: str, order: np.ndarray) -> DataFr
                         raise ValueError(f"{path} is not a token file")
                     docs, counts = (np.frombuffer(source.read(8 * n_docs), dtype="<i8") for _ in range(2))
                     control, data = source.read(-(-n_ids // 4)), source.read(n_data)
-                ids = order[unpack(control, data, n_ids)].astype("<u4")
-                ends = np.cumsum(counts)
-                sums = [zlib.crc32(ids[end - count:end]) for end, count in zip(ends, counts)]
+                ends, sums, row, start = np.cumsum(counts), [0] * n_docs, 0, 0
+                for ranks in unpack_pieces(control, data, n_ids):
+                    ids, at = order[ranks].astype("<u4"), 0
+                    while at < len(ids):
+                        # A document may go on in the next piece.
+                        end = min(len(ids), int(ends[row]) - start)
+                        sums[row] = zlib.crc32(ids[at:end], sums[row])
+                        at, row = end, row + (start + end == ends[row])
+                    start += len(ids)
                 yield pa.record_batch([pa.array(docs), pa.array(first + ends - counts), pa.array(counts),
                                        pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 

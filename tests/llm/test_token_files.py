@@ -17,9 +17,20 @@ def test_ranks_survive_packing():
         assert token_files.unpack(*token_files.pack(ranks[:count]), count).tolist() == ranks[:count].tolist()
 
 
+def test_pieces_pack_like_the_whole(monkeypatch):
+    monkeypatch.setattr(token_files, "PIECE_IDS", 8)
+    ranks = np.random.default_rng(2).integers(0, 2 ** 32, 61, dtype=np.uint32) >> np.arange(61, dtype=np.uint32) % 32
+    packer = token_files.Packer()
+    for part in np.split(ranks, [1, 4, 4, 31, 60]):
+        packer.add(part)
+    control, data = (b"".join(sections) for sections in packer.finish())
+    assert (control, data) == token_files.pack(ranks)
+    assert np.concatenate(list(token_files.unpack_pieces(control, data, 61))).tolist() == ranks.tolist()
+
+
 def test_documents_survive_the_files(spark):
     texts = ["plain words, it's 12 o'clock", None, "", " \n\t two\x1cgaps \x85 ", "<|endoftext|> inside", "漢字 and кириллица",
-             "word " * 20_000, "plain words, it's 12 o'clock"]
+             "word " * 20_000, "a b " * 1_200_000, "plain words, it's 12 o'clock"]
     docs = spark.createDataFrame([(50 - i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
     tokenizer, start, expected = Tokenizer.from_file(VOCABULARY), 0, []
     for i, text in reversed(list(enumerate(texts))):
