@@ -6,6 +6,10 @@ random, so that any few columns give a fair estimate of the whole distance, and
 dealt into lists by their nearest centroid.  A query scans its nearest lists in
 blocks of columns: a candidate goes as soon as its partial distance says, at a
 given certainty, that it cannot be among the nearest.
+
+Each query first gets the nearest vectors of a bounded sample.  Its lists are
+then scanned in a few passes, the nearest lists first, and every pass returns
+only what beats the nearest found before it.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ PROBED = 0.65
 #: A list is scanned in blocks of about this many rows, each in a task group of its own.
 BLOCK_ROWS = 4096
 COLUMN_BLOCK = 24
+#: A task compares about this many pairs at once, to bound its memory.
+SCANNED_PAIRS = 1 << 19
+#: Each pass scans up to this many times the lists of all passes before it.
+PASS_GROWTH = 16
 #: Width of the test on partial distances, in standard deviations of their estimate.
 CERTAINTY = 2.1
 
@@ -68,12 +76,14 @@ def _nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np
     return np.concatenate(found) if found else np.empty((0, count), dtype=int)
 
 
-def scan_block(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def scan_block(queries: np.ndarray, vectors: np.ndarray, count: int,
+               known: np.ndarray | float = np.inf) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query row, vector row) that survive the scan of rotated vectors.
 
     Whole distances of some candidates that are near in the first columns give
-    a limit that the true neighbours cannot exceed; all others are tested
-    against it after each block of columns.
+    a limit that the true neighbours cannot exceed, as does ``known``, the
+    squared distance of the last neighbour found elsewhere; all others are
+    tested against it after each block of columns.
     """
     width = queries.shape[1]
     first = min(COLUMN_BLOCK, width)
@@ -84,7 +94,7 @@ def scan_block(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np
     tried = min(len(vectors), 4 * count)
     seeds = np.argpartition(part, tried - 1, axis=1)[:, :tried]
     whole = ((vectors[seeds] - queries[:, None, :]) ** 2).sum(axis=2)
-    limit = np.partition(whole, count - 1, axis=1)[:, count - 1] * (1 + 1e-5) + 1e-9
+    limit = np.minimum(np.partition(whole, count - 1, axis=1)[:, count - 1] * (1 + 1e-5) + 1e-9, known)
     done = first
     rows, columns = np.nonzero(part * (width / done) <= (limit * (1 + CERTAINTY / np.sqrt(done)) ** 2)[:, None])
     partial = part[rows, columns]
@@ -98,6 +108,22 @@ def scan_block(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np
     return rows, columns
 
 
+def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+          pairs: tuple[np.ndarray, np.ndarray], count: int, least: np.ndarray | None = None) -> pd.DataFrame:
+    """The ``count`` best-scoring pairs of each query, without the query itself and without scores below ``least``."""
+    rows, columns = pairs
+    other = query_ids[rows] != ids[columns]
+    rows, columns = rows[other], columns[other]
+    score = np.einsum("ij,ij->i", queries[rows].astype(np.float64), vectors[columns].astype(np.float64))
+    if least is not None:
+        good = score >= least[rows]
+        rows, columns, score = rows[good], columns[good], score[good]
+    order = np.lexsort((ids[columns], -score, rows))
+    rows, columns, score = rows[order], columns[order], score[order]
+    best = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return pd.DataFrame({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": score[best]})
+
+
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float32) for v in column])
 
@@ -147,50 +173,81 @@ def nearest_vectors(embeddings: DataFrame, every: int, count: int = NEIGHBOURS,
     held = np.array([sizes.get(i, 0) for i in range(len(centres))])
     wanted = min(total, max(50 * count, 1))
 
+    drawn_original, drawn_ids = _matrix(sample["embedding"]), sample["vec_id"].to_numpy()
+
     def probed(batches):
         for batch in batches:
-            rotated = _augmented(_matrix(batch.column("embedding").to_pandas()), longest, query=True) @ turn
+            original, ids = _matrix(batch.column("embedding").to_pandas()), batch.column("vec_id").to_numpy()
+            rotated = _augmented(original, longest, query=True) @ turn
             order = _nearest_centres(rotated, centres, len(centres))
             enough = np.cumsum(held[order], axis=1)
             # Further lists are probed until the lists hold enough candidates.
             last = np.maximum((enough < wanted).sum(axis=1) + 1, int(np.ceil(probed_share * len(centres))))
             chosen = [row[:n][held[row[:n]] > 0].tolist() for row, n in zip(order, last)]
-            yield pa.record_batch([batch.column("vec_id"), batch.column("embedding"),
-                                   pa.array(chosen, pa.list_(pa.int32()))], names=["vec_id", "embedding", "lists"])
-
+            near = {i: ([], []) for i in ids.tolist()}
+            for start in range(0, len(ids), 256):
+                part = slice(start, start + 256)
+                product = original[part] @ drawn_original.T
+                # More than asked for, as a query finds itself and single precision may swap close ones.
+                tried = min(4 * count, len(drawn_ids))
+                columns = np.argpartition(-product, tried - 1, axis=1)[:, :tried]
+                pairs = np.repeat(np.arange(len(product)), tried), columns.ravel()
+                for query, vec_id, score in _best(original[part], ids[part], drawn_original, drawn_ids, pairs,
+                                                  count).itertuples(index=False):
+                    near[query][0].append(vec_id)
+                    near[query][1].append(score)
+            yield pa.record_batch([batch.column("vec_id"), batch.column("embedding"), pa.array(chosen, pa.list_(pa.int32())),
+                                   pa.array([near[i][0] for i in ids.tolist()], pa.list_(pa.int64())),
+                                   pa.array([near[i][1] for i in ids.tolist()], pa.list_(pa.float64()))],
+                                  names=["vec_id", "embedding", "lists", "near", "scores"])
+
+    asking = materialize(
+        listed.where(F.col("vec_id") % every == 0).select("vec_id", "embedding").mapInArrow(
+            probed, "vec_id long, embedding array<float>, lists array<int>, near array<long>, scores array<double>"),
+        "vector_queries")
     blocks = F.create_map(*[F.lit(int(x)) for i, n in sizes.items() for x in (i, -(-n // BLOCK_ROWS))])
-    queries = listed.where(F.col("vec_id") % every == 0).select("vec_id", "embedding")
-    asked = (
-        queries.mapInArrow(probed, "vec_id long, embedding array<float>, lists array<int>")
-        .select("vec_id", "embedding", F.explode("lists").alias("list"))
-        .select("vec_id", "embedding", "list", F.explode(F.sequence(F.lit(0), blocks[F.col("list")] - 1)).alias("block"))
-    )
     stored = listed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("list")]).cast("int"))
 
-    def scan(asking: pd.DataFrame, holding: pd.DataFrame) -> pd.DataFrame:
+    def scan(asked: pd.DataFrame, holding: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(asking) and len(holding):
-            holding = holding.sort_values("vec_id")
+        if len(asked) and len(holding):
             original, ids = _matrix(holding["embedding"]), holding["vec_id"].to_numpy()
             rotated = _augmented(original, longest) @ turn
-            for start in range(0, len(asking), 256):
-                part = asking.iloc[start:start + 256]
-                vectors_asked, asked_ids = _matrix(part["embedding"]), part["vec_id"].to_numpy()
+            step = max(1, SCANNED_PAIRS // len(ids))
+            for start in range(0, len(asked), step):
+                part = asked.iloc[start:start + step]
+                vectors_asked, least = _matrix(part["embedding"]), part["least"].to_numpy()
+                # Squared lengths turn the score to beat into a distance; the slack covers single precision.
+                lengths = (vectors_asked.astype(np.float64) ** 2).sum(axis=1) + longest ** 2
                 # One more than asked for, as a query finds itself.
-                rows, columns = scan_block(_augmented(vectors_asked, longest, query=True) @ turn, rotated, count + 1)
-                other = asked_ids[rows] != ids[columns]
-                rows, columns = rows[other], columns[other]
-                score = np.einsum("ij,ij->i", vectors_asked[rows].astype(np.float64), original[columns].astype(np.float64))
-                order = np.lexsort((ids[columns], -score, rows))
-                rows, columns, score = rows[order], columns[order], score[order]
-                place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-                best = place < count
-                found.append(pd.DataFrame({"query_id": asked_ids[rows[best]], "vec_id": ids[columns[best]],
-                                           "score": score[best]}))
+                pairs = scan_block(_augmented(vectors_asked, longest, query=True) @ turn, rotated, count + 1,
+                                   lengths * (1 + 1e-5) - 2 * least)
+                found.append(_best(vectors_asked, part["vec_id"].to_numpy(), original, ids, pairs, count, least))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    near = asked.groupBy("list", "block").cogroup(stored.groupBy("list", "block")).applyInPandas(
-        scan, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select(
-        "query_id", "rank", "vec_id", "score")
+    def ranked(pairs: DataFrame) -> DataFrame:
+        # A vector of the sample is found again in its list.
+        once = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select(
+            "query_id", "rank", "vec_id", "score")
+
+    near = asking.select(F.col("vec_id").alias("query_id"), F.explode(F.arrays_zip("near", "scores")).alias("n")).select(
+        "query_id", F.col("n.near").alias("vec_id"), F.col("n.scores").alias("score"))
+    least = asking.select("vec_id", F.when(F.size("scores") >= count, F.array_min("scores")).alias("least"))
+    most, done = asking.agg(F.max(F.size("lists"))).first()[0] or 0, 0
+    while done < most:
+        step = max(done * PASS_GROWTH - done, PASS_GROWTH)
+        asked = (
+            asking.join(least, "vec_id", "left")
+            .select("vec_id", "embedding", F.coalesce("least", F.lit(float("-inf"))).alias("least"),
+                    F.explode(F.slice("lists", done + 1, step)).alias("list"))
+            .select("*", F.explode(F.sequence(F.lit(0), blocks[F.col("list")] - 1)).alias("block"))
+        )
+        hits = asked.groupBy("list", "block").cogroup(stored.groupBy("list", "block")).applyInPandas(
+            scan, "query_id long, vec_id long, score double")
+        found = materialize(ranked(near.unionByName(hits)), "nearest_found")
+        near = found.drop("rank")
+        least = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+        done += step
+    return found if most else ranked(near)

@@ -232,6 +232,30 @@ def test_nearest_vectors_of_few_rows_are_exact(spark):
         assert len(set(near) & set(np.argsort(-score)[:20].tolist())) >= 19 and len(near) == 20
 
 
+def test_nearest_vectors_of_many_lists(spark, monkeypatch):
+    """Several column blocks, lists and passes; the sample holds only part of the rows."""
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 60)
+    monkeypatch.setattr(vector_search, "SAMPLE", 500)
+    monkeypatch.setattr(vector_search, "PASS_GROWTH", 4)
+    rng = np.random.default_rng(4)
+    table = rng.standard_normal((2400, 64)).astype(np.float32)
+    table[1000:1100] = table[20]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>")
+    found = defaultdict(list)
+    for r in vector_search.nearest_vectors(frame, 20).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    exact, right = table.astype(float) @ table.astype(float).T, 0
+    np.fill_diagonal(exact, -np.inf)
+    assert set(found) == set(range(0, 2400, 20))
+    for query, near in found.items():
+        ids = [i for i, _ in near]
+        assert len(set(ids)) == 20 and ids == sorted(ids, key=lambda i: (-round(exact[query, i], 9), i))
+        assert [s for _, s in near] == pytest.approx(exact[query, ids])
+        right += sum(s >= np.sort(exact[query])[-20] - 1e-9 for _, s in near)
+    assert right >= 0.9 * 20 * len(found)
+    assert [i for i, _ in found[20]] == list(range(1000, 1020))
+
+
 def test_pages_survive_the_archive(spark):
     long = "<p>" + "é" * 600
     rows = [(1, "http://a/\r\nb", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", long)]
