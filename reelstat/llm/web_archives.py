@@ -1,23 +1,26 @@
 """Write web pages as WARC records packaged in ZIP archives, and read records from inside them.
 
 An archive holds two stored members: ``archive/data.warc.gz``, one gzip member
-per record, and ``indexes/index.cdxj``, one line per record with its place.
-A reader parses the ZIP directory at the end of the file (ZIP64 too), finds
+per record, and ``indexes/index.cdxj``, one line per record: the address as a
+sortable key, the time, and the record's place as JSON.  Archives of other tools
+may hold several of either, under other names, and gzipped indexes.  A reader parses the ZIP directory at the end of the file (ZIP64 too), finds
 where the members start, and fetches single records by range; it never unpacks
 or reads the archive as a whole.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,13 +38,32 @@ RANGE_BYTES = 1 << 20
 _DATE = "2024-01-01T00:00:00Z"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One gzipped WARC record; a revisit names the record that holds its payload."""
+def address_key(url: str) -> str:
+    """An address with its host names reversed, as indexes sort them: ``org,example)/page?x=1``.
+
+    An address without a host stays as it is; an empty one becomes ``-``.
+    """
+    try:
+        parts = urlsplit(url)
+        host, port = parts.hostname, parts.port
+    except ValueError:
+        return url
+    if not host:
+        return url or "-"
+    place = f":{port}" if port and (parts.scheme, port) not in (("http", 80), ("https", 443)) else ""
+    query = f"?{parts.query}" if parts.query else ""
+    return f"{','.join(reversed(host.removeprefix('www.').split('.')))}{place}){parts.path or '/'}{query}".lower()
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> tuple[dict[str, str], bytes]:
+    """Index fields and bytes of one gzipped WARC record; a revisit names the record that holds its payload."""
     digest = hashlib.sha1(payload).hexdigest()
+    url = quote(url or "", safe=":/?#[]@!$&()*+,;=%~")
+    fields = {"url": url, "mime": "text/html" if refers_to is None else "warc/revisit", "digest": f"sha1:{digest}"}
     head = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {_DATE}",
-        f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Payload-Digest: sha1:{digest}",
+        f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha1:{digest}",
         f"WARC-Payload-Length: {len(payload)}"]
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
@@ -49,14 +71,14 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         payload = b""
     text = "\r\n".join([*head, "Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}", "", ""])
     packer = zlib.compressobj(4, zlib.DEFLATED, 31)
-    return packer.compress(text.encode() + payload + b"\r\n\r\n") + packer.flush()
+    return fields, packer.compress(text.encode() + payload + b"\r\n\r\n") + packer.flush()
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """Header fields and block of one gzipped WARC record."""
     plain = zlib.decompress(data, 31)
     head, _, rest = plain.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    fields = {name: value.strip() for name, value in (line.split(":", 1) for line in head.decode().split("\r\n")[1:])}
     return fields, rest[:int(fields["Content-Length"])]
 
 
@@ -112,37 +134,50 @@ def member_start(source: pa.NativeFile, member: Member) -> int:
     return member.header + 30 + n_name + n_extra
 
 
+def read_places(source: pa.NativeFile, members: dict[str, Member]) -> dict[str, list[tuple[int, int]]]:
+    """Offset and length of every indexed record, in order, by the member that holds it."""
+    places: dict[str, set[tuple[int, int]]] = {}
+    for name, member in members.items():
+        if not name.startswith("indexes/") or not name.endswith((".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")):
+            continue
+        index = source.read_at(member.size, member_start(source, member))
+        for line in (gzip.decompress(index) if name.endswith(".gz") else index).decode().splitlines():
+            if "{" in line and not line.startswith("!"):
+                place = json.loads(line[line.index(" {"):])
+                holder = f"archive/{place['filename'].removeprefix('archive/')}"
+                places.setdefault(holder, set()).add((int(place["offset"]), int(place["length"])))
+    return {name: sorted(found) for name, found in sorted(places.items())}
+
+
 def read_records(source: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
-    """All records that an archive's index lists, fetched in ranges of neighbouring records."""
+    """All records that an archive's indexes list, fetched in ranges of neighbouring records."""
     members = read_directory(source)
-    index = source.read_at(members[INDEX].size, member_start(source, members[INDEX]))
-    start = member_start(source, members[DATA])
-    places = [(p["offset"], p["length"]) for p in map(json.loads, index.decode().splitlines())]
-    first = 0
-    while first < len(places):
-        last = first + 1
-        while last < len(places) and places[last][0] + places[last][1] - places[first][0] <= RANGE_BYTES:
-            last += 1
-        base = places[first][0]
-        data = source.read_at(places[last - 1][0] + places[last - 1][1] - base, start + base)
-        for offset, length in places[first:last]:
-            yield parse_record(data[offset - base:offset - base + length])
-        first = last
-
-
-def _write_archive(target, records: Iterator[bytes]) -> int:
+    for name, places in read_places(source, members).items():
+        start, first = member_start(source, members[name]), 0
+        while first < len(places):
+            last, base = first + 1, places[first][0]
+            while last < len(places) and sum(places[last]) - base <= RANGE_BYTES:
+                last += 1
+            data = source.read_at(sum(places[last - 1]) - base, start + base)
+            for offset, length in places[first:last]:
+                yield parse_record(data[offset - base:offset - base + length])
+            first = last
+
+
+def _write_archive(target, records: Iterator[tuple[dict[str, str], bytes]]) -> int:
     """Pack records until the archive is full; returns how many there are."""
-    lines, offset = [], 0
+    lines, offset, time = [], 0, re.sub(r"\D", "", _DATE)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_STORED) as archive:
         with archive.open(zipfile.ZipInfo(DATA), "w", force_zip64=True) as member:
-            for data in records:
+            for fields, data in records:
                 member.write(data)
-                lines.append(json.dumps({"offset": offset, "length": len(data)}))
+                place = {"filename": DATA.removeprefix("archive/"), "offset": str(offset), "length": str(len(data))}
+                lines.append(f"{address_key(fields['url'])} {time} {json.dumps(fields | place)}\n")
                 offset += len(data)
                 if offset >= ARCHIVE_BYTES:
                     break
         with archive.open(zipfile.ZipInfo(INDEX), "w", force_zip64=True) as member:
-            member.write("\n".join(lines).encode())
+            member.write("".join(sorted(lines)).encode())
     return len(lines)
 
 
@@ -180,7 +215,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return materialize(with_revisits(pages).mapInArrow(write, "path string, records long"), "archive_list")
 
 
-def _before(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
+def _before(first: tuple, rest: Iterator[tuple]) -> Iterator[tuple]:
     yield first
     yield from rest
 
