@@ -44,7 +44,8 @@ class LanguageModel:
 def trigrams(text: str | None) -> np.ndarray | None:
     """Hashed letter trigrams of a text, with word edges; None without letters."""
     letters = _NOT_LETTERS.sub(" ", text or "").strip()
-    if not letters:
+    # Signs such as fractions pass for word characters but are no letters.
+    if not any(map(str.isalpha, letters)):
         return None
     data = np.frombuffer(f" {letters.lower()} ".encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
     code = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]

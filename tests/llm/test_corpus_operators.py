@@ -184,12 +184,13 @@ def test_languages_are_told_apart(spark):
         return " ".join("".join(rng.choice(("ka", "ti", "ro") if lang == "k" else ("wu", "esh", "olm"))
                                 for _ in range(3)) for _ in range(30))
 
-    rows = [(i, text("kw"[i % 2], i), "kw"[i % 2]) for i in range(200)] + [(900, None, "k"), (901, "12 34", "w"), (902, "", None)]
+    rows = [(i, text("kw"[i % 2], i), "kw"[i % 2]) for i in range(200)] + [(900, None, "k"), (901, "12 34", "w"), (902, "", None),
+                                                                   (903, "\u00bd \u00b2 \u2167", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit_languages(frame.where("doc_id < 100 or doc_id >= 900"))
     found = {r.doc_id: r for r in language.predict_languages(frame, model).collect()}
     assert all(found[i].lang_pred == "kw"[i % 2] and found[i].accepted for i in range(200))
-    assert all((found[i].lang_pred, found[i].score, found[i].accepted) == ("und", 0, False) for i in (900, 901, 902))
+    assert all((found[i].lang_pred, found[i].score, found[i].accepted) == ("und", 0, False) for i in (900, 901, 902, 903))
     assert language.known_language_rows(frame, model).columns == frame.columns
 
 
