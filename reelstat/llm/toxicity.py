@@ -31,6 +31,7 @@ MIN_SIGNAL = 15.0
 MAX_TERMS = 4096
 NEIGHBOURS = 15
 _BLOCK = 64
+_FIRST_BLOCKS = 8
 #: Weight of the score that a text without any term gets.
 _PRIOR_VOTES = 0.7
 
@@ -57,28 +58,40 @@ class BlockMaxIndex:
             for term, weight in vector.items():
                 postings[term].append((row, weight))
                 self.highest[term, row // _BLOCK] = max(self.highest[term, row // _BLOCK], weight)
+        # All postings stand in one array; cuts say where those of a term begin in each block.
+        self.rows = np.array([r for p in postings for r, _ in p], dtype=np.int64)
+        self.weights = np.array([w for p in postings for _, w in p])
+        starts = np.cumsum([0, *map(len, postings)])
         edges = np.arange(blocks + 1) * _BLOCK
-        self.rows = [np.array([r for r, _ in p], dtype=np.int64) for p in postings]
-        self.weights = [np.array([w for _, w in p]) for p in postings]
-        self.cuts = [np.searchsorted(rows, edges) for rows in self.rows]
+        self.cuts = np.array([start + np.searchsorted(self.rows[start:end], edges) for start, end in zip(starts, starts[1:])],
+                             dtype=np.int64).reshape(terms, blocks + 1)
+
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosine of each row in ``blocks`` with the query, zero for all other rows."""
+        starts = self.cuts[terms[:, None], blocks].ravel()
+        counts = self.cuts[terms[:, None], blocks + 1].ravel() - starts
+        at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        parts = np.repeat(np.repeat(weights, len(blocks)), counts) * self.weights[at]
+        return np.bincount(self.rows[at], weights=parts, minlength=self.size)
 
     def nearest(self, query: dict[int, float], count: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``count`` nearest vectors that share a term; ties go to the smaller row."""
-        terms = list(query)
-        bounds = np.array([query[t] for t in terms]) @ self.highest[terms] if self.size else np.empty(0)
-        best_rows, best = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(best) == count and bounds[block] < best[-1] - 1e-12):
-                break
-            scores = np.zeros(_BLOCK)
-            for term in terms:
-                start, end = self.cuts[term][block], self.cuts[term][block + 1]
-                scores[self.rows[term][start:end] - block * _BLOCK] += query[term] * self.weights[term][start:end]
-            hit = np.flatnonzero(scores > 0)
-            rows, values = np.concatenate([best_rows, hit + block * _BLOCK]), np.concatenate([best, scores[hit]])
-            order = np.lexsort((rows, -values))[:count]
-            best_rows, best = rows[order], values[order]
-        return best_rows, best
+        if not self.size or not query:
+            return np.empty(0, dtype=np.int64), np.empty(0)
+        terms, weights = np.array(list(query)), np.array(list(query.values()))
+        bounds = weights @ self.highest[terms]
+        order = np.argsort(-bounds, kind="stable")
+        # The most promising blocks set a limit; of the others, only those that can reach it are read.
+        scores = self._cosines(terms, weights, order[:_FIRST_BLOCKS])
+        least = np.partition(scores, -count)[-count] if self.size > count else 0.0
+        rest = order[_FIRST_BLOCKS:]
+        rest = rest[(bounds[rest] > 0) & (bounds[rest] >= least - 1e-12)]
+        if len(rest):
+            scores += self._cosines(terms, weights, rest)
+        least = np.partition(scores, -count)[-count] if self.size > count else 0.0
+        rows = np.flatnonzero((scores > 0) & (scores >= least))
+        rows = rows[np.lexsort((rows, -scores[rows]))[:count]]
+        return rows, scores[rows]
 
 
 class ToxicityModel:
